@@ -1,0 +1,19 @@
+"""Size checks that decide between a broadcast and a shuffle join."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Small dimension rows (an id and a short label) at this count stay well under the
+# default 10 MB broadcast threshold's order of magnitude on every executor.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark `df` for broadcast when it has at most `max_rows` rows; otherwise
+    leave the join strategy to Spark (a shuffle join). The count runs on `df`
+    alone, which must be a small dimension table for this to be cheap."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
