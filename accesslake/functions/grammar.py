@@ -73,3 +73,15 @@ def parsed_columns(value: Column) -> list[Column]:
     """The seven parsed parts of a matching line as named string columns."""
     parts = line_parts(value)
     return [F.get(parts, i).alias(name) for i, name in enumerate(PARSED_FIELDS)]
+
+
+# The same grammar in RE2 syntax (DuckDB), for SQL that states expected results.
+WHITESPACE_CLASS_RE2 = (
+    r"\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+)
+_TOKEN_RE2 = "[^" + WHITESPACE_CLASS_RE2 + "]+"
+LINE_PATTERN_RE2 = (
+    "^(" + _TOKEN_RE2 + ") " + _TOKEN_RE2 + " " + _TOKEN_RE2
+    + r" \[([^\n]*?)\]" + ' "([^\\n]*?)"' + " ([0-9]{3}) (" + _TOKEN_RE2 + ")"
+    + ' "([^"]*)" "([^"]*)"'
+)

@@ -71,3 +71,33 @@ def utc_hour(ts: Column) -> Column:
 def utc_hour_of_day(ts: Column) -> Column:
     """The UTC hour of day, 0 to 23."""
     return (F.pmod(F.unix_micros(ts), F.lit(_MICROS_PER_DAY)) / F.lit(_MICROS_PER_HOUR)).cast("int")
+
+
+# DuckDB SQL fragments for the same derivations, used by SQL that states
+# expected results. `expr` is a SQL expression.
+LOG_TIME_SHAPE_RE2 = (
+    r"[0-9]{2}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}"
+    r":[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}"
+)
+
+
+def log_time_sql(expr: str) -> str:
+    return (f"CASE WHEN regexp_full_match({expr}, '{LOG_TIME_SHAPE_RE2}') "
+            f"THEN try_strptime({expr}, '%d/%b/%Y:%H:%M:%S %z') END")
+
+
+def utc_day_sql(expr: str) -> str:
+    return f"CAST(timezone('UTC', {expr}) AS DATE)"
+
+
+def day_key_sql(expr: str) -> str:
+    return f"strftime(timezone('UTC', {expr}), '%Y%m%d')"
+
+
+def week_start_sql(expr: str) -> str:
+    day = utc_day_sql(expr)
+    return f"({day} - CAST(dayofweek({day}) AS INTEGER))"
+
+
+def utc_hour_sql(expr: str) -> str:
+    return f"timezone('UTC', date_trunc('hour', timezone('UTC', {expr})))"

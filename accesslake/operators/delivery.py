@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accesslake.functions.grammar import line_matches
+from accesslake.functions.logtime import day_key, day_key_sql, log_time_sql, parse_log_time
+from accesslake.operators.ingest import MATCH_SQL, PARSED_LINES_SQL
 from accesslake.operators.ingest import parse_log_lines as _parse
-from accesslake.functions.logtime import day_key, parse_log_time
 from accesslake.plans.sizing import broadcast_if_small
 
 
@@ -97,3 +98,45 @@ def sample_log_lines(lines: DataFrame, fraction: float = 0.01, seed: int = 20260
     over the same input and layout gives the same rows."""
     return lines.sample(withReplacement=False, fraction=fraction, seed=seed)
 
+
+
+# --- Expected results as DuckDB SQL over the collector tables ----------------
+
+REJECTS_BY_HOST_SQL = f"""
+SELECT h.host, h.site, h.log_format, coalesce(c.lines, 0) AS lines,
+       coalesce(c.rejected, 0) AS rejected,
+       CASE WHEN coalesce(c.lines, 0) > 0 THEN c.rejected / c.lines END AS reject_share
+FROM hosts AS h LEFT JOIN (
+  SELECT f.host, CAST(count(*) AS BIGINT) AS lines,
+         CAST(count(*) FILTER (WHERE l.value IS NULL OR NOT {MATCH_SQL}) AS BIGINT) AS rejected
+  FROM log_lines AS l JOIN log_files AS f ON l.file_id = f.file_id GROUP BY ALL) AS c
+ON h.host = c.host
+"""
+
+SITE_DAILY_HITS_SQL = f"""
+SELECT site, {day_key_sql(log_time_sql('datetime'))} AS "date", count(*) AS records,
+       count(DISTINCT ip) AS distinct_ips
+FROM (SELECT DISTINCT h.site, p.ip, p.datetime, p.request, p.status, p.size, p.referrer, p.useragent
+      FROM ({PARSED_LINES_SQL}) AS p JOIN log_files AS f ON p.file_id = f.file_id
+      JOIN hosts AS h ON f.host = h.host) AS r
+GROUP BY ALL
+"""
+
+VALIDATE_FILE_COUNTS_SQL = """
+SELECT f.file_id, f.host, f.path, f.declared_lines,
+       coalesce(c.delivered, 0) AS delivered, coalesce(c.distinct_lines, 0) AS distinct_lines,
+       CASE WHEN f.declared_lines IS NULL THEN 'unknown'
+            WHEN coalesce(c.distinct_lines, 0) = f.declared_lines THEN 'ok'
+            WHEN coalesce(c.distinct_lines, 0) < f.declared_lines THEN 'missing'
+            ELSE 'extra' END AS status
+FROM log_files AS f LEFT JOIN (
+  SELECT file_id, count(*) AS delivered, count(DISTINCT line_no) AS distinct_lines
+  FROM log_lines GROUP BY ALL) AS c ON f.file_id = c.file_id
+"""
+
+DUPLICATE_DELIVERIES_SQL = """
+SELECT line_id, count(*) AS copies, min(received_at) AS first_received,
+       max(received_at) AS last_received,
+       (count(DISTINCT value) = 0) OR (count(DISTINCT value) = 1 AND count(value) = count(*)) AS same_value
+FROM log_lines GROUP BY line_id HAVING count(*) > 1
+"""

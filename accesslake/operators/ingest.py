@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accesslake.functions.device import classify_device
-from accesslake.functions.grammar import line_matches, parsed_columns
-from accesslake.functions.logtime import day_key, parse_log_time
+from accesslake.functions.device import classify_device, device_case_sql
+from accesslake.functions.grammar import LINE_PATTERN_RE2, line_matches, parsed_columns
+from accesslake.functions.logtime import day_key, day_key_sql, log_time_sql, parse_log_time
 from accesslake.functions.request import request_tokens
 from accesslake.schema import LOG_TABLE_COLUMNS, PARSED_FIELDS, RECORD_KEY
 
@@ -95,3 +95,78 @@ def data_quality_summary(lines: DataFrame) -> DataFrame:
              zero.alias("parsed"), "*")
     both = per_line.unionByName(per_record)
     return both.agg(*[F.sum(c).cast("long").alias(c) for c in per_line.columns])
+
+
+# --- Expected results as DuckDB SQL over the table `log_lines` -------------
+
+MATCH_SQL = f"regexp_matches(value, '{LINE_PATTERN_RE2}')"
+_FIELDS_SQL = ", ".join(f"'{f}'" for f in PARSED_FIELDS)
+
+# Every matching line with its five columns and seven parsed parts.
+PARSED_LINES_SQL = f"""
+SELECT line_id, file_id, line_no, received_at, value,
+       m.ip AS ip, m.datetime AS datetime, m.request AS request, m.status AS status,
+       m.size AS size, m.referrer AS referrer, m.useragent AS useragent
+FROM (SELECT *, regexp_extract(value, '{LINE_PATTERN_RE2}', [{_FIELDS_SQL}]) AS m
+      FROM log_lines WHERE {MATCH_SQL}) AS matched
+"""
+
+PARSE_LOG_LINES_SQL = f"""
+SELECT line_id, ip, datetime, request, status, size, referrer, useragent
+FROM ({PARSED_LINES_SQL}) AS p
+"""
+
+DROP_MALFORMED_LINES_SQL = f"""
+SELECT line_id, file_id, line_no, received_at, value FROM log_lines WHERE {MATCH_SQL}
+"""
+
+REJECTED_LINES_SQL = f"""
+SELECT line_id, file_id, line_no, received_at, value FROM log_lines
+WHERE value IS NULL OR NOT {MATCH_SQL}
+"""
+
+DEDUP_RECORDS_SQL = f"""
+SELECT DISTINCT ip, datetime, request, status, size, referrer, useragent
+FROM ({PARSED_LINES_SQL}) AS p
+"""
+
+RECORD_COUNT_SQL = f"SELECT count(*) AS records FROM ({DEDUP_RECORDS_SQL}) AS r"
+
+# The log records: one row per distinct record, thirteen log-table columns.
+TRANSFORM_LOGS_SQL = f"""
+SELECT {day_key_sql('ts')} AS "date", ts AS "timestamp", datetime, ip, referrer, request,
+       string_split(request, ' ')[1] AS method,
+       string_split(request, ' ')[2] AS endpoint,
+       string_split(request, ' ')[3] AS protocol,
+       size, status, useragent, {device_case_sql('useragent')} AS device
+FROM (SELECT *, {log_time_sql('datetime')} AS ts FROM ({DEDUP_RECORDS_SQL}) AS r) AS t
+"""
+
+DATA_QUALITY_SUMMARY_SQL = f"""
+SELECT l.lines, l.null_values, l.rejected, l.parsed, r.records, r.null_timestamp,
+       r.dash_request, r.dash_size
+FROM (SELECT count(*) AS lines,
+             count(*) FILTER (WHERE value IS NULL) AS null_values,
+             count(*) FILTER (WHERE value IS NULL OR NOT {MATCH_SQL}) AS rejected,
+             count(*) FILTER (WHERE {MATCH_SQL}) AS parsed
+      FROM log_lines) AS l,
+     (SELECT count(*) AS records,
+             count(*) FILTER (WHERE "timestamp" IS NULL) AS null_timestamp,
+             count(*) FILTER (WHERE request = '-') AS dash_request,
+             count(*) FILTER (WHERE size = '-') AS dash_size
+      FROM ({TRANSFORM_LOGS_SQL}) AS t) AS r
+"""
+
+SPLIT_REQUEST_SQL = f"""
+SELECT DISTINCT request, string_split(request, ' ')[1] AS method,
+       string_split(request, ' ')[2] AS endpoint, string_split(request, ' ')[3] AS protocol
+FROM ({DEDUP_RECORDS_SQL}) AS r
+"""
+
+PARSE_LOG_TIME_SQL = f"""
+SELECT DISTINCT datetime, {log_time_sql('datetime')} AS "timestamp" FROM ({DEDUP_RECORDS_SQL}) AS r
+"""
+
+CLASSIFY_DEVICE_SQL = f"""
+SELECT DISTINCT useragent, {device_case_sql('useragent')} AS device FROM ({DEDUP_RECORDS_SQL}) AS r
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslake.functions.request import path_of
+from accesslake.operators.ingest import TRANSFORM_LOGS_SQL as _RECORDS_SQL
 from accesslake.session import ensure_checkpoint_dir
 
 # The referrer is a page of one of our sites when its host ends with this suffix.
@@ -110,3 +111,17 @@ def path_rank(
         if stats["change"] < stop:
             break
     return ranks.select("path", "rank")
+
+
+# --- Expected results as DuckDB SQL over `log_lines` ------------------------
+
+INTERNAL_LINK_GRAPH_SQL = f"""
+SELECT CASE WHEN regexp_extract(referrer, '^https://[^/?]*(/[^?]*)', 1) = '' THEN '/'
+            ELSE regexp_extract(referrer, '^https://[^/?]*(/[^?]*)', 1) END AS from_path,
+       split_part(endpoint, '?', 1) AS to_path, count(*) AS hits
+FROM ({_RECORDS_SQL}) AS logs
+WHERE starts_with(referrer, 'https://')
+  AND ends_with(regexp_extract(referrer, '^https://([^/?]*)', 1), '{INTERNAL_HOST_SUFFIX}')
+  AND endpoint IS NOT NULL
+GROUP BY ALL
+"""

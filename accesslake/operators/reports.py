@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from accesslake.functions.logtime import week_start
+from accesslake.functions.logtime import week_start, week_start_sql
 
 DAILY = "date"
 WEEKLY = "week_date"
@@ -105,3 +105,71 @@ def hits_by_period(logs: DataFrame) -> DataFrame:
 def report_preview(logs: DataFrame, n: int = 20) -> DataFrame:
     """The first n rows of the ordered daily top-address report."""
     return top5_ips_daily(logs).orderBy(*report_order(DAILY, "ip")).limit(n)
+
+
+# --- Expected results as DuckDB SQL over the stored table `loaded_logs` -----
+
+def top_n_sql(source: str, period_sql: str, period: str, key: str, n: int) -> str:
+    """Top-n keys per period of `source` (a table or subquery), ties to the
+    smaller key, as DuckDB SQL."""
+    return f"""
+SELECT {period}, {key}, hits FROM (
+  SELECT {period}, {key}, hits,
+         row_number() OVER (PARTITION BY {period} ORDER BY hits DESC, {key}) AS rn
+  FROM (SELECT {period_sql} AS {period}, {key}, count(*) AS hits
+        FROM {source} AS src GROUP BY ALL) AS c) AS r
+WHERE rn <= {n}
+"""
+
+
+_WEEK = week_start_sql('"timestamp"')
+TOP5_IPS_DAILY_SQL = top_n_sql("loaded_logs", '"date"', '"date"', "ip", 5)
+TOP5_DEVICES_DAILY_SQL = top_n_sql("loaded_logs", '"date"', '"date"', "device", 5)
+TOP5_IPS_WEEKLY_SQL = top_n_sql("loaded_logs", _WEEK, "week_date", "ip", 5)
+TOP5_DEVICES_WEEKLY_SQL = top_n_sql("loaded_logs", _WEEK, "week_date", "device", 5)
+TOP_N_PER_PERIOD_SQL = top_n_sql("loaded_logs", '"date"', '"date"', "referrer", 3)
+
+
+def hits_by_period_sql(source: str) -> str:
+    week = f"strftime({week_start_sql('"timestamp"')}, '%Y-%m-%d')"
+    parts = [
+        f"SELECT 'day' AS grain, 'ip' AS dimension, \"date\" AS period, ip AS key FROM {source}",
+        f"SELECT 'day', 'device', \"date\", device FROM {source}",
+        f"SELECT 'week', 'ip', {week}, ip FROM {source}",
+        f"SELECT 'week', 'device', {week}, device FROM {source}",
+    ]
+    union = " UNION ALL ".join(parts)
+    return f"SELECT grain, dimension, period, key, count(*) AS hits FROM ({union}) AS u GROUP BY ALL"
+
+
+HITS_BY_PERIOD_SQL = hits_by_period_sql("loaded_logs")
+
+RANK_WITHIN_PERIOD_SQL = """
+SELECT "date", ip, hits,
+       CAST(row_number() OVER (PARTITION BY "date" ORDER BY hits DESC, ip) AS INTEGER) AS rn
+FROM (SELECT "date", ip, count(*) AS hits FROM loaded_logs GROUP BY ALL) AS c
+"""
+
+REPORT_PREVIEW_SQL = f"""
+SELECT "date", ip, hits FROM ({TOP5_IPS_DAILY_SQL}) AS t
+ORDER BY "date" DESC NULLS LAST, hits DESC, ip LIMIT 20
+"""
+
+
+def report_job_sql(source: str) -> str:
+    """The four top-5 reports of `source` as (report, period, key, hits)."""
+    week = week_start_sql('"timestamp"')
+    parts = [
+        f"SELECT 'top5_ips_daily' AS report, \"date\" AS period, ip AS key, hits "
+        f"FROM ({top_n_sql(source, '"date"', '"date"', 'ip', 5)}) AS a",
+        f"SELECT 'top5_devices_daily', \"date\", device, hits "
+        f"FROM ({top_n_sql(source, '"date"', '"date"', 'device', 5)}) AS b",
+        f"SELECT 'top5_ips_weekly', strftime(week_date, '%Y-%m-%d'), ip, hits "
+        f"FROM ({top_n_sql(source, week, 'week_date', 'ip', 5)}) AS c",
+        f"SELECT 'top5_devices_weekly', strftime(week_date, '%Y-%m-%d'), device, hits "
+        f"FROM ({top_n_sql(source, week, 'week_date', 'device', 5)}) AS d",
+    ]
+    return " UNION ALL ".join(parts)
+
+
+REPORT_JOB_SQL = report_job_sql("loaded_logs")

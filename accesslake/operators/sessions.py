@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslake.functions.logtime import day_key
+from accesslake.operators.ingest import TRANSFORM_LOGS_SQL as _RECORDS_SQL
 
 SESSION_GAP_SECONDS = 30 * 60
 BUCKET_SECONDS = 3600
@@ -71,3 +72,31 @@ def session_summary_daily(sessions: DataFrame) -> DataFrame:
         F.avg(seconds).alias("avg_seconds"),
         F.count_if(F.col("hits") == 1).alias("single_hit"),
     )
+
+
+# --- Expected results as DuckDB SQL over `log_lines` ------------------------
+
+SESSIONIZE_VISITS_SQL = f"""
+WITH logs AS ({_RECORDS_SQL}),
+marked AS (
+  SELECT ip, useragent, "timestamp",
+         CASE WHEN lag("timestamp") OVER w IS NULL
+                OR epoch_us("timestamp") - epoch_us(lag("timestamp") OVER w) > {SESSION_GAP_SECONDS} * 1000000
+              THEN 1 ELSE 0 END AS is_new
+  FROM logs WHERE "timestamp" IS NOT NULL
+  WINDOW w AS (PARTITION BY ip, useragent ORDER BY "timestamp")),
+numbered AS (
+  SELECT *, sum(is_new) OVER (PARTITION BY ip, useragent ORDER BY "timestamp"
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+  FROM marked)
+SELECT ip, useragent, min("timestamp") AS session_start, max("timestamp") AS session_end,
+       count(*) AS hits
+FROM numbered GROUP BY ip, useragent, sid
+"""
+
+SESSION_SUMMARY_DAILY_SQL = f"""
+SELECT strftime(timezone('UTC', session_start), '%Y%m%d') AS "date", count(*) AS sessions,
+       avg(hits) AS avg_hits, avg((epoch_us(session_end) - epoch_us(session_start)) / 1e6) AS avg_seconds,
+       count(*) FILTER (WHERE hits = 1) AS single_hit
+FROM ({SESSIONIZE_VISITS_SQL}) AS s GROUP BY ALL
+"""

@@ -10,10 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from accesslake.functions.logtime import parse_log_time, utc_hour, week_start
+from accesslake.functions.logtime import (
+    log_time_sql,
+    parse_log_time,
+    utc_hour,
+    utc_hour_sql,
+    week_start,
+    week_start_sql,
+)
 from accesslake.functions.request import path_of, referrer_host
-from accesslake.operators.ingest import parse_log_lines
-from accesslake.operators.reports import top_n_per_period
+from accesslake.operators.ingest import PARSED_LINES_SQL, TRANSFORM_LOGS_SQL, parse_log_lines
+from accesslake.operators.reports import top_n_per_period, top_n_sql
 
 
 
@@ -196,3 +203,101 @@ def log_table_day_counts(logs: DataFrame) -> DataFrame:
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
     )
+
+
+# --- Expected results as DuckDB SQL over `log_lines` ------------------------
+
+_LOGS = f"WITH logs AS ({TRANSFORM_LOGS_SQL})"
+_PATH = "split_part(endpoint, '?', 1)"
+
+STATUS_CLASS_DAILY_SQL = f"""{_LOGS}
+SELECT "date", substr(status, 1, 1) || 'xx' AS status_class, count(*) AS hits FROM logs GROUP BY ALL
+"""
+
+TOP_ENDPOINTS_DAILY_SQL = f"""{_LOGS}
+{top_n_sql(f"(SELECT *, {_PATH} AS path FROM logs WHERE endpoint IS NOT NULL)", '"date"', '"date"', "path", 10)}
+"""
+
+BYTES_SERVED_DAILY_SQL = f"""{_LOGS}
+SELECT "date", count(*) AS requests,
+       CAST(coalesce(sum(TRY_CAST(size AS HUGEINT)) FILTER (WHERE regexp_full_match(size, '[0-9]+')), 0) AS BIGINT) AS bytes,
+       count(*) FILTER (WHERE NOT regexp_full_match(size, '[0-9]+')) AS unknown_size
+FROM logs GROUP BY ALL
+"""
+
+HOURLY_HITS_SQL = f"""{_LOGS}
+SELECT {utc_hour_sql('"timestamp"')} AS hour, count(*) AS hits, count(DISTINCT ip) AS distinct_ips
+FROM logs WHERE "timestamp" IS NOT NULL GROUP BY ALL
+"""
+
+UNIQUE_IPS_DAILY_SQL = f"""{_LOGS}
+SELECT "date", count(DISTINCT ip) AS distinct_ips, count(*) AS hits FROM logs GROUP BY ALL
+"""
+
+ERROR_RATE_BY_ENDPOINT_SQL = f"""{_LOGS}
+SELECT path, hits, errors, errors / hits AS error_rate FROM (
+  SELECT {_PATH} AS path, count(*) AS hits, count(*) FILTER (WHERE status LIKE '5%') AS errors
+  FROM logs WHERE endpoint IS NOT NULL GROUP BY ALL) AS c
+"""
+
+REFERRER_HOSTS_WEEKLY_SQL = f"""{_LOGS}
+SELECT {week_start_sql('"timestamp"')} AS week_date,
+       lower(regexp_extract(referrer, '://([^/?]*)', 1)) AS ref_host, count(*) AS hits
+FROM logs WHERE contains(referrer, '://') GROUP BY ALL
+"""
+
+UNKNOWN_AGENT_REPORT_SQL = f"""{_LOGS}
+SELECT useragent, count(*) AS hits, count(DISTINCT ip) AS distinct_ips
+FROM logs WHERE device = 'NA' GROUP BY ALL
+"""
+
+NOT_FOUND_PATHS_SQL = f"""{_LOGS}
+SELECT {_PATH} AS path, count(*) AS hits, count(DISTINCT ip) AS distinct_ips
+FROM logs WHERE status = '404' GROUP BY ALL
+ORDER BY hits DESC, path NULLS LAST LIMIT 20
+"""
+
+BOT_SHARE_DAILY_SQL = f"""{_LOGS}
+SELECT "date", count(*) AS hits, count(*) FILTER (WHERE device = 'Bot') AS bot_hits,
+       count(*) FILTER (WHERE device = 'Bot') / count(*) AS bot_share
+FROM logs GROUP BY ALL
+"""
+
+HOT_KEY_SHARE_SQL = f"""{_LOGS}
+SELECT "date", CAST(sum(hits) AS BIGINT) AS hits, max({{'hits': hits, 'ip': ip}}).ip AS top_ip,
+       max(hits) AS top_hits, max(hits) / sum(hits) AS top_share
+FROM (SELECT "date", ip, count(*) AS hits FROM logs GROUP BY ALL) AS c GROUP BY ALL
+"""
+
+NEW_VS_RETURNING_DAILY_SQL = f"""{_LOGS}
+SELECT "date", count(*) AS ips, count(*) FILTER (WHERE "date" = first_date) AS new_ips,
+       count(*) FILTER (WHERE "date" <> first_date) AS returning_ips
+FROM (SELECT DISTINCT "date", ip, min("date") OVER (PARTITION BY ip) AS first_date
+      FROM logs WHERE "date" IS NOT NULL) AS p GROUP BY ALL
+"""
+
+WEEK_OVER_WEEK_IP_CHANGE_SQL = f"""{_LOGS}, weekly AS (
+  SELECT {week_start_sql('"timestamp"')} AS week_date, ip, count(*) AS hits
+  FROM logs WHERE "timestamp" IS NOT NULL GROUP BY ALL)
+SELECT w.week_date, w.ip, w.hits, coalesce(p.hits, 0) AS prev_hits, w.hits - coalesce(p.hits, 0) AS change
+FROM weekly AS w LEFT JOIN weekly AS p ON p.ip = w.ip AND p.week_date = w.week_date - 7
+"""
+
+LATE_ARRIVAL_SUMMARY_SQL = f"""
+SELECT bucket, count(*) AS lines FROM (
+  SELECT CASE WHEN ts IS NULL THEN 'no_time'
+              WHEN lateness >= 86400 THEN 'over_1d'
+              WHEN lateness >= 3600 THEN '1h_1d'
+              WHEN lateness >= 60 THEN '1m_1h'
+              WHEN lateness >= 0 THEN 'under_1m'
+              ELSE 'negative' END AS bucket
+  FROM (SELECT ts, (epoch_us(received_at) - epoch_us(ts)) / 1e6 AS lateness
+        FROM (SELECT received_at, {log_time_sql('datetime')} AS ts FROM ({PARSED_LINES_SQL}) AS p) AS q) AS r) AS b
+GROUP BY ALL
+"""
+
+LOG_TABLE_DAY_COUNTS_SQL = """
+SELECT "date", count(*) AS "rows", count(DISTINCT ip) AS distinct_ips,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM loaded_logs GROUP BY ALL
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from accesslake.functions.device import classify_device as device_column
 from accesslake.functions.device import register_device_function
 from accesslake.functions.logtime import day_key as day_key_column
+from accesslake.functions.logtime import day_key_sql, log_time_sql, week_start_sql
 from accesslake.functions.logtime import parse_log_time as parse_time_column
 from accesslake.functions.logtime import week_start as week_start_column
 from accesslake.functions.request import request_tokens
@@ -350,3 +351,28 @@ def client_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_hits_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.daily_hits_forecast(_records(spark, tables_dir))
+
+
+# --- Expected results as DuckDB SQL (tables as views named after them) -------
+
+READ_LOG_LINES_SQL = "SELECT line_id, file_id, line_no, received_at, value FROM log_lines"
+
+DAY_KEY_SQL = f"""
+SELECT datetime, ts AS "timestamp", {day_key_sql('ts')} AS "date"
+FROM (SELECT DISTINCT datetime, {log_time_sql('datetime')} AS ts
+      FROM ({ingest.DEDUP_RECORDS_SQL}) AS r) AS t
+"""
+
+WEEK_START_SQL = f"""
+SELECT datetime, ts AS "timestamp", {week_start_sql('ts')} AS week_date
+FROM (SELECT DISTINCT datetime, {log_time_sql('datetime')} AS ts
+      FROM ({ingest.DEDUP_RECORDS_SQL}) AS r) AS t
+"""
+
+SCAN_LOG_TABLE_SQL = "SELECT * FROM loaded_logs"
+SQL_OVER_LOGS_SQL = reports.TOP5_IPS_DAILY_SQL
+WRITE_REPORT_CSV_SQL = f"""
+SELECT "date", ip, CAST(hits AS VARCHAR) AS hits FROM ({reports.TOP5_IPS_DAILY_SQL}) AS t
+"""
+ETL_JOB_SQL = ingest.TRANSFORM_LOGS_SQL
+DAILY_REFRESH_SQL = reports.report_job_sql(f"({ingest.TRANSFORM_LOGS_SQL})")

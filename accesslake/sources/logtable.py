@@ -25,6 +25,7 @@ from accesslake.schema import (
     ddl,
 )
 from accesslake.session import ensure_checkpoint_dir
+from accesslake.sources.csv import write_report_csv
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -222,3 +223,14 @@ def day_range(spark: SparkSession, table: str, first_day: str, last_day: str) ->
     text; only those day partitions are read. The NULL day is excluded."""
     date = F.col(PARTITION_COLUMN)
     return scan_log_table(spark, table).where((date >= F.lit(first_day)) & (date <= F.lit(last_day)))
+
+
+def day_range_extract(
+    spark: SparkSession, table: str, first_day: str, last_day: str, output_path: str
+) -> DataFrame:
+    """Export the rows of days first_day..last_day (yyyyMMdd, inclusive) as one
+    ';' CSV file with header at `output_path`, reading only those day partitions.
+    Returns the extracted rows."""
+    rows = day_range(spark, table, first_day, last_day)
+    write_report_csv(rows, output_path)
+    return rows
