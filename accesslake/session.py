@@ -42,3 +42,10 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def unique_table_name(label: str) -> str:
     """A catalog table name no earlier call in this session has used."""
     return f"{label}_{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

@@ -24,7 +24,7 @@ from accesslake.schema import (
     RECORD_KEY,
     ddl,
 )
-from accesslake.session import ensure_checkpoint_dir
+from accesslake.session import ensure_checkpoint_dir, path_exists
 from accesslake.sources.csv import write_report_csv
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -61,16 +61,10 @@ def create_log_table(spark: SparkSession, table: str, location: str, fmt: str =
         f"CREATE TABLE IF NOT EXISTS {table} ({ddl(LOG_TABLE_SCHEMA)}) "
         f"USING {fmt} PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{location}'"
     )
-    if _path_exists(spark, location):
+    if path_exists(spark, location):
         spark.catalog.recoverPartitions(table)
 
 
-def _path_exists(spark: SparkSession, location: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
-
-
 def scan_log_table(spark: SparkSession, table: str) -> DataFrame:
     """The stored table's rows with the thirteen columns in table order."""
     return spark.table(table).select(*LOG_TABLE_COLUMNS)
