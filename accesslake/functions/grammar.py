@@ -16,7 +16,7 @@ from Python's, so the classes are spelled out below.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accesslake.schema import PARSED_FIELDS
@@ -24,11 +24,15 @@ from accesslake.schema import PARSED_FIELDS
 # The characters Python's `re` treats as white space in `\s` (str patterns):
 # tab, newline, vertical tab, form feed, carriage return, the four information
 # separators U+001C-U+001F, space, U+0085, U+00A0, U+1680, U+2000-U+200A,
-# U+2028, U+2029, U+202F, U+205F and U+3000. Written as a Java regex class body.
-WHITESPACE_CLASS = (
-    r"\t\n\x0B\f\r\x1C-\x1F \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
-)
-_TOKEN = "[^" + WHITESPACE_CLASS + "]+"
+# U+2028, U+2029, U+202F, U+205F and U+3000. That is exactly Java's
+# Character.isWhitespace plus U+0085, U+00A0, U+2007 and U+202F, and the
+# built-in property is the cheaper test. Written as a Java regex class body.
+WHITESPACE_CLASS = r"\p{javaWhitespace}\x85\xA0\u2007\u202F"
+
+# A token never gives characters back: the character after it (a space or a
+# quote) is one the token cannot hold, so backtracking into it could never lead
+# to a match. Possessive quantifiers skip that futile work.
+_TOKEN = "[^" + WHITESPACE_CLASS + "]++"
 _ANY_BUT_NEWLINE = r"[^\n]"
 
 # Java regex for the grammar, anchored at the start of the line only.
@@ -38,15 +42,18 @@ LINE_PATTERN = (
     + ' "(' + _ANY_BUT_NEWLINE + '*?)"'
     + " ([0-9]{3})"
     + " (" + _TOKEN + ")"
-    + ' "([^"]*)"'
-    + ' "([^"]*)"'
+    + ' "([^"]*+)"'
+    + ' "([^"]*+)"'
 )
 
 # The same pattern followed by the rest of the line, so that one replacement
-# rewrites a whole matching line into its seven groups.
+# rewrites a whole matching line into a NUL mark and its seven groups, each
+# preceded by NUL. A line holding no NUL of its own therefore matched exactly
+# when the rewritten text starts with NUL, and one regex pass both tests and
+# splits it. Lines that hold a NUL fall back to a test and one extraction per group.
 _WHOLE_LINE_PATTERN = LINE_PATTERN + r"[\s\S]*"
-_SEPARATOR = "\u0000"
-_GROUPS_JOINED = _SEPARATOR.join(f"${i}" for i in range(1, len(PARSED_FIELDS) + 1))
+_NUL = "\u0000"
+_MARKED_GROUPS = "".join(f"{_NUL}${i}" for i in range(1, len(PARSED_FIELDS) + 1))
 
 
 def line_matches(value: Column) -> Column:
@@ -54,25 +61,30 @@ def line_matches(value: Column) -> Column:
     return value.rlike(LINE_PATTERN)
 
 
-def line_parts(value: Column) -> Column:
-    """The seven captured groups of a matching line as an array of strings.
+def rewrite_line(value: Column) -> Column:
+    """The line rewritten into NUL-marked groups when it matches, else unchanged."""
+    return F.regexp_replace(value, F.lit(_WHOLE_LINE_PATTERN), F.lit(_MARKED_GROUPS))
+
+
+def parse_lines(lines: DataFrame, keep: list[str]) -> DataFrame:
+    """The kept columns and the seven parsed parts of every matching line.
 
-    Rewrites the line once into the groups joined by NUL and splits it: one regex
-    pass instead of seven. If a group itself holds a NUL the split gives more than
-    seven parts, and those rare lines fall back to one extraction per group.
-    Only meaningful where `line_matches` is true.
+    Each line yields an array of zero or one part-arrays, which is exploded, so
+    non-matching lines vanish and the rewrite runs once per line: a plain filter
+    would be moved below the projection and repeat the regex work.
     """
-    fast = F.split(F.regexp_replace(value, F.lit(_WHOLE_LINE_PATTERN), F.lit(_GROUPS_JOINED)),
-                   "\\x00", -1)
+    value = F.col("value")
+    has_nul = F.instr(value, _NUL) > 0
     exact = F.array(*[F.regexp_extract(value, LINE_PATTERN, i)
                       for i in range(1, len(PARSED_FIELDS) + 1)])
-    return F.when(F.size(fast) == len(PARSED_FIELDS), fast).otherwise(exact)
-
-
-def parsed_columns(value: Column) -> list[Column]:
-    """The seven parsed parts of a matching line as named string columns."""
-    parts = line_parts(value)
-    return [F.get(parts, i).alias(name) for i, name in enumerate(PARSED_FIELDS)]
+    slow = F.filter(F.array(exact), lambda _: line_matches(value))
+    fast = F.transform(
+        F.filter(F.array(rewrite_line(value)), lambda r: r.startswith(_NUL)),
+        lambda r: F.slice(F.split(r, _NUL, -1), 2, len(PARSED_FIELDS)),
+    )
+    parts = lines.select(*keep, F.explode(F.when(has_nul, slow).otherwise(fast)).alias("_parts"))
+    return parts.select(*keep, *[F.get(F.col("_parts"), i).alias(name)
+                                 for i, name in enumerate(PARSED_FIELDS)])
 
 
 # The same grammar in RE2 syntax (DuckDB), for SQL that states expected results.

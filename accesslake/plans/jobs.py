@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from accesslake.operators.ingest import drop_malformed_lines, rejected_lines, transform_logs
+from accesslake.functions.grammar import line_matches
+from accesslake.operators.ingest import rejected_lines, transform_logs
 from accesslake.operators.reports import STANDARD_REPORTS, hits_by_period, report_order, top_n_per_period
 from accesslake.sources.csv import read_report_csv, write_report_csv
 from accesslake.sources.logtable import create_log_table, overwrite_log_table, scan_log_table
@@ -52,7 +53,9 @@ def etl_job(
     observed = Observation("load")
     records = transform_logs(lines).observe(observed, F.count(F.lit(1)).alias("records"))
     create_log_table(spark, table, location, fmt)
-    overwrite_log_table(spark, records, table, location, fmt, probe=drop_malformed_lines(lines))
+    # Any matching line proves the batch non-empty; the scan stops at the first.
+    probe = lines.where(line_matches(F.col("value")))
+    overwrite_log_table(spark, records, table, location, fmt, probe=probe)
     return LoadResult(table, observed.get.get("records"), rejects_path)
 
 

@@ -17,3 +17,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Hash-spread a batch input over all cores when it arrives in fewer
+    partitions than the cluster has cores (one large file, one row group), so
+    that CPU-heavy per-row work runs in parallel. Large inputs already have far
+    more partitions and pass through untouched; streams are left as they are."""
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, F.xxhash64(*[F.col(c) for c in df.columns]))
