@@ -13,9 +13,10 @@ from accesslake.session import ensure_checkpoint_dir
 INTERNAL_HOST_SUFFIX = ".example"
 
 DAMPING = 0.85
-# Target relative error of every rank. The smallest rank is at least (1-d)/N, and
-# once an iteration moves the ranks by delta (L1) the remaining error is below
-# delta * d / (1 - d); iterations stop when that bound is a tenth of the target.
+# Target relative error of every rank. Before normalizing, the smallest value is
+# at least (1-d)/N and the sum at most 1; once a step moves the values by delta
+# (L1) the remaining error is below delta * d / (1 - d). Iterations stop when
+# that bound is a tenth of the target for the smallest rank.
 RELATIVE_ERROR = 1e-4
 # Lineage is cut (reliable checkpoint) every this many iterations.
 CHECKPOINT_EVERY = 10
@@ -55,13 +56,16 @@ def path_rank(
 ) -> DataFrame:
     """PageRank over weighted links (from_path, to_path, hits): each node passes
     its rank to its targets in proportion to hits; rank of nodes without outgoing
-    links is spread over all N nodes; rank = (1-d)/N + d * inflow. Power
-    iteration until every rank is within `relative_error` of the fixed point.
-    Returns (path, rank), summing to 1.
+    links is spread over all N nodes; rank = (1-d)/N + d * inflow. Returns
+    (path, rank), summing to 1, each rank within `relative_error` of the fixed
+    point.
 
-    Each iteration is one Spark job: ranks join edges, sum per target, and the
-    same pass yields the two scalars the next step needs (rank held by nodes
-    without links out, and the L1 change). Only those scalars reach the driver.
+    Spreading dangling rank evenly, like the teleport term, only rescales the
+    solution of x = (1-d)/N + d * A x (A: link weights, no dangling term), so
+    the loop iterates that system, which needs no global sum per step, and
+    normalizes once at the end. Steps are chained lazily in blocks of
+    CHECKPOINT_EVERY, each block one job ending in a reliable checkpoint; only
+    the block's last change (L1) and the final sum reach the driver.
     """
     ensure_checkpoint_dir(spark)
     out_hits = links.groupBy("from_path").agg(F.sum("hits").alias("_out"))
@@ -69,59 +73,40 @@ def path_rank(
         links.join(out_hits, "from_path")
         .select(F.col("from_path").alias("src"), F.col("to_path").alias("dst"),
                 (F.col("hits") / F.col("_out")).alias("w"))
-        .repartition("src")
         .checkpoint(eager=True)
     )
-    sources = out_hits.select(F.col("from_path").alias("path"), F.lit(True).alias("has_out"))
     nodes = (
         links.select(F.col("from_path").alias("path"))
         .union(links.select(F.col("to_path").alias("path")))
         .distinct()
-        .join(sources, "path", "left")
-        .select("path", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-        .repartition("path")
         .checkpoint(eager=True)
     )
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "path string, rank double")
     stop = _stop_change(n, damping, relative_error)
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint(eager=True)
-    dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-    for step in range(1, max_iterations + 1):
+    teleport = F.lit((1.0 - damping) / n)
+
+    def step(ranks: DataFrame) -> DataFrame:
         inflow = (
             ranks.join(edges, ranks["path"] == edges["src"])
             .groupBy("dst")
             .agg(F.sum(F.col("rank") * F.col("w")).alias("_in"))
         )
-        base = (1.0 - damping) / n + damping * dangling / n
-        updated = nodes.join(inflow, nodes["path"] == inflow["dst"], "left").select(
-            "path", "has_out",
-            (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank"),
-        )
-        updated = updated.checkpoint(eager=True) if step % CHECKPOINT_EVERY == 0 else updated.persist()
-        stats = (
-            updated.join(ranks.select("path", F.col("rank").alias("_old")), "path")
-            .agg(F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(0.0)).alias("dangling"),
-                 F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("change"))
-            .first()
-        )
-        ranks.unpersist()
-        ranks, dangling = updated, stats["dangling"]
-        if stats["change"] < stop:
-            break
-    return ranks.select("path", "rank")
+        return nodes.join(inflow, nodes["path"] == inflow["dst"], "left").select(
+            "path", (teleport + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank"))
 
-
-# --- Expected results as DuckDB SQL over `log_lines` ------------------------
-
-INTERNAL_LINK_GRAPH_SQL = f"""
-SELECT CASE WHEN regexp_extract(referrer, '^https://[^/?]*(/[^?]*)', 1) = '' THEN '/'
-            ELSE regexp_extract(referrer, '^https://[^/?]*(/[^?]*)', 1) END AS from_path,
-       split_part(endpoint, '?', 1) AS to_path, count(*) AS hits
-FROM ({_RECORDS_SQL}) AS logs
-WHERE starts_with(referrer, 'https://')
-  AND ends_with(regexp_extract(referrer, '^https://([^/?]*)', 1), '{INTERNAL_HOST_SUFFIX}')
-  AND endpoint IS NOT NULL
-GROUP BY ALL
-"""
+    ranks = nodes.select("path", F.lit(1.0 / n).alias("rank"))
+    done = 0
+    while done < max_iterations:
+        for _ in range(CHECKPOINT_EVERY - 1):
+            ranks = step(ranks)
+        previous = ranks.select("path", F.col("rank").alias("_previous"))
+        ranks = step(ranks).join(previous, "path").checkpoint(eager=True)
+        done += CHECKPOINT_EVERY
+        change = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("_previous")))).first()[0]
+        ranks = ranks.select("path", "rank")
+        if change < stop:
+            break
+    total = ranks.agg(F.sum("rank")).first()[0]
+    return ranks.select("path", (F.col("rank") / F.lit(total)).alias("rank"))

@@ -13,7 +13,7 @@ CSV_OPTIONS = {
     # Quote by doubling, as RFC 4180 does, instead of Spark's default backslash.
     "quote": '"',
     "escape": '"',
-    # NULL is an empty field; an empty string is written as "" and so stays distinct.
+    # NULL is written as an empty field, and an empty field reads back as NULL.
     "nullValue": "",
 }
 
