@@ -19,7 +19,9 @@ from accesslake.functions.logtime import day_key
 from accesslake.operators.ingest import TRANSFORM_LOGS_SQL as _RECORDS_SQL
 
 SESSION_GAP_SECONDS = 30 * 60
-BUCKET_SECONDS = 3600
+# Local sessions are cut within 10-minute buckets: one very busy visitor puts
+# at most ten minutes of its requests in one task.
+BUCKET_SECONDS = 600
 
 _VISITOR = ["ip", "useragent"]
 

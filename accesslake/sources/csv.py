@@ -36,3 +36,10 @@ def read_report_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> D
     the label NA) is reinterpreted; only empty fields become NULL."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+
+
+def write_single_csv(df: DataFrame, path: str) -> None:
+    """Write any DataFrame as exactly one CSV part file (header, ';'), replacing
+    anything at `path`. Rows are shuffled to one writer so that the scan and
+    filters upstream still run in parallel; only the file itself is serial."""
+    df.repartition(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)

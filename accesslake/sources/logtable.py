@@ -25,7 +25,7 @@ from accesslake.schema import (
     ddl,
 )
 from accesslake.session import ensure_checkpoint_dir, path_exists
-from accesslake.sources.csv import write_report_csv
+from accesslake.sources.csv import write_single_csv
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -82,10 +82,18 @@ def _table_order(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
     return df.select(*spark.table(table).columns)
 
 
-def _insert(spark: SparkSession, df: DataFrame, table: str, dynamic: bool) -> None:
+def _insert(spark: SparkSession, df: DataFrame, table: str, dynamic: bool,
+            rebalance: bool = True) -> None:
+    """Overwrite the table (static) or the days present in `df` (dynamic).
+
+    Rows are first rebalanced by day: each writer task then holds one day (a
+    large day split over several tasks), so a day gets a few large files instead
+    of one small file from every upstream task. Callers that already laid rows
+    out per file pass rebalance=False."""
     mode = "dynamic" if dynamic else "static"
+    balanced = df.hint("rebalance", PARTITION_COLUMN) if rebalance else df
     with _conf(spark, "spark.sql.sources.partitionOverwriteMode", mode):
-        _table_order(spark, df, table).write.insertInto(table, overwrite=True)
+        _table_order(spark, balanced, table).write.insertInto(table, overwrite=True)
     spark.catalog.refreshTable(table)
 
 
@@ -209,7 +217,7 @@ def compact_log_table(
         .select(*LOG_TABLE_COLUMNS)
         .checkpoint(eager=True)
     )
-    _insert(spark, packed, table, dynamic=True)
+    _insert(spark, packed, table, dynamic=True, rebalance=False)
 
 
 def day_range(spark: SparkSession, table: str, first_day: str, last_day: str) -> DataFrame:
@@ -226,5 +234,5 @@ def day_range_extract(
     ';' CSV file with header at `output_path`, reading only those day partitions.
     Returns the extracted rows."""
     rows = day_range(spark, table, first_day, last_day)
-    write_report_csv(rows, output_path)
+    write_single_csv(rows, output_path)
     return rows
