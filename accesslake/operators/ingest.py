@@ -40,7 +40,7 @@ def parse_log_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> D
     Parsing is the CPU-heavy step; an input of fewer partitions than cores is
     first spread over all of them."""
     kept = [c for c in keep if c in lines.columns]
-    return parse_lines(spread_for_cpu(lines), kept)
+    return parse_lines(spread_for_cpu(lines.select(*kept, "value")), kept)
 
 
 def dedup_records(lines: DataFrame) -> DataFrame:
@@ -77,28 +77,33 @@ def transform_logs(lines: DataFrame) -> DataFrame:
 def data_quality_summary(lines: DataFrame) -> DataFrame:
     """Line and record counts at each stage of a load, in one row.
 
-    Line-level counts come from one pass over the lines, record-level counts from
-    the de-duplicated records; the two one-row aggregates are stacked and summed.
+    One regex pass: the parse feeds a per-record aggregate that also counts the
+    lines behind each record, giving parsed lines and records together; rejected
+    lines are the rest of the lines (a NULL line never parses). Line totals come
+    from a plain count. The two one-row aggregates are stacked and summed.
     """
-    matched = F.coalesce(line_matches(F.col("value")), F.lit(False))
     zero = F.lit(0).cast("long")
-    per_line = spread_for_cpu(lines).agg(
+    per_line = lines.agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("value").isNull()).alias("null_values"),
-        F.count_if(~matched).alias("rejected"),
-        F.count_if(matched).alias("parsed"),
-    ).select("*", zero.alias("records"), zero.alias("null_timestamp"),
+    ).select("*", zero.alias("parsed"), zero.alias("records"), zero.alias("null_timestamp"),
              zero.alias("dash_request"), zero.alias("dash_size"))
-    records = dedup_records(lines)
-    per_record = records.agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(parse_log_time(F.col("datetime")).isNull()).alias("null_timestamp"),
-        F.count_if(F.col("request") == "-").alias("dash_request"),
-        F.count_if(F.col("size") == "-").alias("dash_size"),
-    ).select(zero.alias("lines"), zero.alias("null_values"), zero.alias("rejected"),
-             zero.alias("parsed"), "*")
-    both = per_line.unionByName(per_record)
-    return both.agg(*[F.sum(c).cast("long").alias(c) for c in per_line.columns])
+    per_record = (
+        parse_log_lines(lines, keep=())
+        .groupBy(*RECORD_KEY).agg(F.count(F.lit(1)).alias("_lines"))
+        .agg(
+            F.sum("_lines").cast("long").alias("parsed"),
+            F.count(F.lit(1)).alias("records"),
+            F.count_if(parse_log_time(F.col("datetime")).isNull()).alias("null_timestamp"),
+            F.count_if(F.col("request") == "-").alias("dash_request"),
+            F.count_if(F.col("size") == "-").alias("dash_size"),
+        )
+        .select(zero.alias("lines"), zero.alias("null_values"), "*")
+    )
+    totals = per_line.unionByName(per_record).agg(*[F.sum(c).cast("long").alias(c) for c in per_line.columns])
+    return totals.select(
+        "lines", "null_values", (F.col("lines") - F.col("parsed")).alias("rejected"), "parsed",
+        "records", "null_timestamp", "dash_request", "dash_size")
 
 
 # --- Expected results as DuckDB SQL over the table `log_lines` -------------
