@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accesslake.functions.grammar import line_matches
+from accesslake.functions.grammar import WHITESPACE_CLASS, line_matches
 from accesslake.functions.logtime import day_key, day_key_sql, log_time_sql, parse_log_time
 from accesslake.operators.ingest import MATCH_SQL, PARSED_LINES_SQL
 from accesslake.operators.ingest import parse_log_lines as _parse
+from accesslake.operators.ingest import rejected_lines
 from accesslake.plans.sizing import broadcast_if_small
 
 
@@ -42,6 +43,46 @@ def rejects_by_host(lines: DataFrame, files: DataFrame, hosts: DataFrame) -> Dat
     )
 
 
+# Why a line fails the grammar, checked in this order. Each pattern describes
+# the line start that identifies the reason; the first that applies is given.
+_T = "[^" + WHITESPACE_CLASS + "]++"
+_HEAD = "^" + _T + " " + _T + " " + _T + r" \[[^\n]*?\] \"[^\n]*?\" "
+REJECT_REASONS = (
+    ("blank", "^[" + WHITESPACE_CLASS + "]*$"),
+    ("json", r"^\{"),
+    ("leading_space", "^[" + WHITESPACE_CLASS + "]"),
+    ("vhost_prefix", "^[^:" + WHITESPACE_CLASS + "]++:[0-9]+ " + _T + " " + _T + " " + _T + r" \["),
+    ("no_referrer_agent", _HEAD + "[0-9]{3} " + _T + "[" + WHITESPACE_CLASS + "]*$"),
+    ("bad_status", _HEAD + "(?![0-9]{3} )" + _T + " " + _T + ' "'),
+    ("cut_off", "^" + _T + " " + _T + " " + _T + r" \["),
+)
+
+
+def reject_reason(value: F.Column) -> F.Column:
+    """Why a rejected line fails the grammar: null, one of REJECT_REASONS, or other."""
+    reason = F.when(value.isNull(), F.lit("null"))
+    for name, pattern in REJECT_REASONS:
+        reason = reason.when(value.rlike(pattern), F.lit(name))
+    return reason.otherwise(F.lit("other"))
+
+
+def reject_reasons(lines: DataFrame, files: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Rejected lines per (host, site, reason), to tell a misconfigured server
+    (say, every line with a virtual-host prefix) from damaged lines. Rejects are
+    counted per file first; only those small rows meet the file register."""
+    per_file = (
+        rejected_lines(lines)
+        .groupBy("file_id", reject_reason(F.col("value")).alias("reason"))
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+    return (
+        per_file.join(files.select("file_id", "host"), "file_id")
+        .join(hosts.select("host", "site"), "host")
+        .groupBy("host", "site", "reason")
+        .agg(F.sum("lines").cast("long").alias("lines"))
+    )
+
+
 def site_daily_hits(lines: DataFrame, files: DataFrame, hosts: DataFrame) -> DataFrame:
     """Records and distinct clients per (site, date), de-duplicating within each
     site. Each line takes the site of its file's host; the file-to-site map has

@@ -270,6 +270,11 @@ def rejects_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivery.rejects_by_host(t.log_lines(), t.log_files(), t.hosts())
 
 
+def reject_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return delivery.reject_reasons(t.log_lines(), t.log_files(), t.hosts())
+
+
 def site_daily_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return delivery.site_daily_hits(t.log_lines(), t.log_files(), t.hosts())

@@ -102,3 +102,26 @@ def test_whitespace_class_is_pythons(spark):
     java = {r.c for r in df.where(F.col("c").rlike("^[" + WHITESPACE_CLASS + "]\\z")).collect()}
     python = {c for c in chars if re.match(r"\s", c)}
     assert java == python
+
+
+# Made-up damaged lines, one per reason a line can fail the grammar.
+REASONS = [
+    (None, "null"),
+    ("", "blank"),
+    ("   ", "blank"),
+    ('{"ip": "10.0.0.1", "path": "/"}', "json"),
+    (" " + OK, "leading_space"),
+    ("site:443 " + OK, "vhost_prefix"),
+    ('h - - [t] "GET / HTTP/1.1" 200 5', "no_referrer_agent"),
+    ('h - - [t] "GET / HTTP/1.1" 20 5 "-" "a"', "bad_status"),
+    ('h - - [t] "GET / HTTP/1.1" 200 5 "-" "a', "cut_off"),
+    ("\x00\x01\x02binary", "other"),
+]
+
+
+def test_reject_reasons(spark):
+    from accesslake.operators.delivery import reject_reason
+
+    df = spark.createDataFrame(REASONS, "value string, expected string")
+    got = df.select("expected", reject_reason(F.col("value")).alias("reason")).collect()
+    assert [r.reason for r in got] == [r.expected for r in got]
