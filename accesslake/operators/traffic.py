@@ -20,7 +20,7 @@ from accesslake.functions.logtime import (
 )
 from accesslake.functions.request import path_of, referrer_host
 from accesslake.operators.ingest import PARSED_LINES_SQL, TRANSFORM_LOGS_SQL, parse_log_lines
-from accesslake.operators.reports import top_n_per_period, top_n_sql
+from accesslake.operators.reports import rank_within_period, top_n_per_period, top_n_sql
 
 
 
@@ -109,6 +109,37 @@ def not_found_paths(logs: DataFrame, n: int = 20) -> DataFrame:
     return counts.orderBy(F.desc("hits"), F.asc_nulls_last("path")).limit(n)
 
 
+def top_referrers_daily(logs: DataFrame, n: int = 10) -> DataFrame:
+    """The n referring pages (referrer without its query string; '-' and empty
+    left out) with most hits on each day, internal and external, with the
+    distinct clients they sent. Ties go to the smaller page as text."""
+    page = F.substring_index(F.col("referrer"), "?", 1)
+    counts = (
+        logs.where((F.col("referrer") != "-") & (F.col("referrer") != ""))
+        .groupBy("date", page.alias("referrer_page"))
+        .agg(_hits(), F.count_distinct("ip").alias("distinct_ips"))
+    )
+    return (
+        rank_within_period(counts, "date", "referrer_page")
+        .where(F.col("rn") <= F.lit(n))
+        .select("date", "referrer_page", "hits", "distinct_ips")
+    )
+
+
+def crawler_budget_daily(logs: DataFrame) -> DataFrame:
+    """Per day and crawler agent (device Bot): hits, distinct paths and clients,
+    and the share of 4xx/5xx answers, to see what crawling costs the servers."""
+    failed = F.col("status").startswith("4") | F.col("status").startswith("5")
+    return (
+        with_path(logs).where(F.col("device") == "Bot")
+        .groupBy("date", "useragent")
+        .agg(_hits(), F.count_distinct("path").alias("distinct_paths"),
+             F.count_distinct("ip").alias("distinct_ips"), F.count_if(failed).alias("_failed"))
+        .select("date", "useragent", "hits", "distinct_paths", "distinct_ips",
+                (F.col("_failed") / F.col("hits")).alias("error_share"))
+    )
+
+
 def bot_share_daily(logs: DataFrame) -> DataFrame:
     """Per day: hits, hits labelled Bot, and their share."""
     return (
@@ -301,3 +332,19 @@ SELECT "date", count(*) AS "rows", count(DISTINCT ip) AS distinct_ips,
        min("timestamp") AS first_ts, max("timestamp") AS last_ts
 FROM loaded_logs GROUP BY ALL
 """
+
+TOP_REFERRERS_DAILY_SQL = f"""{_LOGS}
+SELECT "date", referrer_page, hits, distinct_ips FROM (
+  SELECT *, row_number() OVER (PARTITION BY "date" ORDER BY hits DESC, referrer_page) AS rn
+  FROM (SELECT "date", split_part(referrer, '?', 1) AS referrer_page, count(*) AS hits,
+               count(DISTINCT ip) AS distinct_ips
+        FROM logs WHERE referrer <> '-' AND referrer <> '' GROUP BY ALL) AS c) AS r
+WHERE rn <= 10
+"""
+
+CRAWLER_BUDGET_DAILY_SQL = f"""{_LOGS}
+SELECT "date", useragent, count(*) AS hits, count(DISTINCT {_PATH}) AS distinct_paths,
+       count(DISTINCT ip) AS distinct_ips,
+       count(*) FILTER (WHERE status LIKE '4%' OR status LIKE '5%') / count(*) AS error_share
+FROM logs WHERE device = 'Bot' GROUP BY ALL
+"""

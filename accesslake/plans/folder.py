@@ -243,6 +243,14 @@ def not_found_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.not_found_paths(_records(spark, tables_dir))
 
 
+def top_referrers_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.top_referrers_daily(_records(spark, tables_dir))
+
+
+def crawler_budget_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.crawler_budget_daily(_records(spark, tables_dir))
+
+
 def bot_share_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.bot_share_daily(_records(spark, tables_dir))
 

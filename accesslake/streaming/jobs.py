@@ -43,6 +43,17 @@ def read_line_stream(spark: SparkSession, path: str, files_per_trigger: int = 1,
     )
 
 
+def read_text_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+    """Raw log files appearing in `path` as a stream of `value` lines, oldest
+    file first; every job here needs only that column."""
+    return (
+        spark.readStream.schema("value string")
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("latestFirst", "false")
+        .text(path)
+    )
+
+
 def _days_filter(days: list) -> F.Column:
     named = [d for d in days if d is not None]
     cond = F.col("date").isin(named) if named else F.lit(False)

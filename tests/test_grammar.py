@@ -1,5 +1,5 @@
-"""The line grammar: hand-written edge cases, Python's `re` as a brute-force
-reference over whole tables, and the white-space class over every code point."""
+"""The line grammar: hand-written edge cases, a brute-force check with Python's
+`re` over whole tables, and the white-space class over every code point."""
 
 import re
 
@@ -11,7 +11,7 @@ from accesslake.functions.grammar import WHITESPACE_CLASS
 from accesslake.operators import ingest
 from accesslake.schema import TEXT_LINES_SCHEMA
 
-# The grammar as the Python parser it replaces wrote it.
+# The grammar written for Python's `re`, whose \s, \d and . the library matches.
 PYTHON_PATTERN = re.compile(
     r'^(\S+) \S+ \S+ \[(.*?)\] "(.*?)" (\d{3}) (\S+) "([^"]*)" "([^"]*)"')
 

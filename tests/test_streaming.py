@@ -98,3 +98,19 @@ def test_device_counts_and_sessions(spark, run):
     assert rows_of(spark.read.parquet(f"{out}/d")) == rows_of(expected)
     _, everything = run(lambda stream, ck: jobs.start_sessions(stream, f"{out}/s", ck))
     assert rows_of(spark.read.parquet(f"{out}/s")) == rows_of(sessionize_visits(transform_logs(everything)))
+
+
+def test_ingest_from_text_files(spark):
+    folder = tempfile.mkdtemp(prefix="text-stream-", dir="/tmp")
+    source = tempfile.mkdtemp(prefix="text-source-", dir="/tmp")
+    table = f"logs_{uuid.uuid4().hex[:8]}"
+    values = []
+    for i, wave in enumerate(_waves()):
+        lines = [v for *_, v in wave if v is not None]
+        values += lines
+        with open(f"{source}/part-{i}.log", "w", encoding="utf-8") as f:
+            f.write("\n".join(lines) + "\n")
+        jobs.start_log_ingest(spark, jobs.read_text_stream(spark, source), table,
+                              f"{folder}/table", f"{folder}/rejects", f"{folder}/ck").awaitTermination()
+    expected = transform_logs(spark.createDataFrame([(v,) for v in values], "value string"))
+    assert rows_of(scan_log_table(spark, table)) == rows_of(expected)
