@@ -133,15 +133,11 @@ def _distinct_days(df: DataFrame) -> list[str | None]:
     return [r[0] for r in df.select(PARTITION_COLUMN).distinct().collect()]
 
 
-def replace_days(spark: SparkSession, records: DataFrame, table: str) -> list[str | None]:
-    """Replace only the day partitions present in `records` (the NULL day counts as
-    one), keeping every other day exactly as stored. Returns the days replaced."""
-    ensure_checkpoint_dir(spark)
-    batch = records.select(*LOG_TABLE_COLUMNS).checkpoint(eager=True)
-    days = _distinct_days(batch)
-    if days:
-        _insert(spark, batch, table, dynamic=True)
-    return days
+def replace_days(spark: SparkSession, records: DataFrame, table: str) -> None:
+    """Replace only the day partitions present in `records` (the NULL day counts
+    as one), keeping every other day exactly as stored. A dynamic partition
+    overwrite does this in one pass: the days replaced are the days written."""
+    _insert(spark, records.select(*LOG_TABLE_COLUMNS), table, dynamic=True)
 
 
 def merge_into_log_table(spark: SparkSession, records: DataFrame, table: str) -> list[str | None]:
