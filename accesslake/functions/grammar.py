@@ -46,6 +46,11 @@ LINE_PATTERN = (
     + ' "([^"]*+)"'
 )
 
+# The grammar followed by a response time in seconds, as some servers append it
+# after the agent: a space, then digits with an optional fraction, then the end
+# of the line or white space.
+TIMED_LINE_PATTERN = LINE_PATTERN + r" ([0-9]+(?:\.[0-9]+)?)(?:[" + WHITESPACE_CLASS + r"]|\z)"
+
 # The same pattern followed by the rest of the line, so that one replacement
 # rewrites a whole matching line into a NUL mark and its seven groups, each
 # preceded by NUL. A line holding no NUL of its own therefore matched exactly
@@ -66,6 +71,13 @@ def rewrite_line(value: Column) -> Column:
     return F.regexp_replace(value, F.lit(_WHOLE_LINE_PATTERN), F.lit(_MARKED_GROUPS))
 
 
+def response_seconds(value: Column) -> Column:
+    """The response time a matching line carries after its agent, in seconds;
+    NULL when it carries none."""
+    text = F.regexp_extract(value, TIMED_LINE_PATTERN, len(PARSED_FIELDS) + 1)
+    return F.when(text != "", text.cast("double"))
+
+
 def parse_lines(lines: DataFrame, keep: list[str]) -> DataFrame:
     """The kept columns and the seven parsed parts of every matching line.
 

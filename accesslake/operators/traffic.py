@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslake.functions.logtime import (
+    day_key,
     log_time_sql,
     parse_log_time,
     utc_hour,
@@ -18,9 +19,11 @@ from accesslake.functions.logtime import (
     week_start,
     week_start_sql,
 )
-from accesslake.functions.request import path_of, referrer_host
+from accesslake.functions.grammar import response_seconds
+from accesslake.functions.request import path_of, referrer_host, request_tokens
 from accesslake.operators.ingest import PARSED_LINES_SQL, TRANSFORM_LOGS_SQL, parse_log_lines
 from accesslake.operators.reports import rank_within_period, top_n_per_period, top_n_sql
+from accesslake.schema import PARSED_FIELDS
 
 
 
@@ -140,6 +143,27 @@ def crawler_budget_daily(logs: DataFrame) -> DataFrame:
     )
 
 
+def response_times_daily(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per day and path, over records whose line carries a response time after
+    the agent: timed records, and approximate median and 95th percentile in
+    milliseconds (rank error at most n / accuracy). Copies of a record count once
+    and keep the largest time written."""
+    parsed = parse_log_lines(lines, keep=("value",))
+    timed = parsed.withColumn("_seconds", response_seconds(F.col("value"))).where(
+        F.col("_seconds").isNotNull())
+    records = timed.groupBy(*PARSED_FIELDS).agg(F.max("_seconds").alias("_seconds"))
+    endpoint = request_tokens(F.col("request"))[1]
+    q = F.percentile_approx(F.col("_seconds") * 1000.0, [0.5, 0.95], accuracy)
+    return (
+        records.select(day_key(parse_log_time(F.col("datetime"))).alias("date"),
+                       path_of(endpoint).alias("path"), "_seconds")
+        .groupBy("date", "path")
+        .agg(F.count(F.lit(1)).alias("timed_records"), q.alias("_q"))
+        .select("date", "path", "timed_records",
+                F.col("_q")[0].alias("p50_ms"), F.col("_q")[1].alias("p95_ms"))
+    )
+
+
 def bot_share_daily(logs: DataFrame) -> DataFrame:
     """Per day: hits, hits labelled Bot, and their share."""
     return (

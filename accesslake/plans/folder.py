@@ -251,6 +251,10 @@ def crawler_budget_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.crawler_budget_daily(_records(spark, tables_dir))
 
 
+def response_times_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.response_times_daily(_tables(spark, tables_dir).log_lines())
+
+
 def bot_share_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.bot_share_daily(_records(spark, tables_dir))
 

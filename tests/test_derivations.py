@@ -134,3 +134,45 @@ def test_sql_function_agrees_with_column(spark, odd):
     assert both.where(~F.col("a").eqNullSafe(F.col("b"))).count() == 0
     assert {r.a for r in both.collect()} <= set(DEVICE_LABELS)
     assert spark.sql(f"SELECT {name}(NULL)").first()[0] == "NA"
+
+
+def test_response_times_match_brute_force(spark, sf001):
+    import re
+
+    import pandas as pd
+
+    from accesslake.operators.traffic import response_times_daily
+    from accesslake.sources.lines import LogTables
+
+    grammar = re.compile(r'^(\S+) \S+ \S+ \[(.*?)\] "(.*?)" (\d{3}) (\S+) "([^"]*)" "([^"]*)"'
+                         r' ([0-9]+(?:\.[0-9]+)?)(?:\s|$)')
+    shape = re.compile(r"[0-9]{2}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}"
+                       r":[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}")
+    records = {}
+    for v in pd.read_parquet(f"{sf001}/log_lines.parquet", columns=["value"])["value"]:
+        m = grammar.match(v) if v is not None else None
+        if m and m.group(4).isascii():
+            key, seconds = m.groups()[:7], float(m.group(8))
+            records[key] = max(records.get(key, seconds), seconds)
+    groups = {}
+    for key, seconds in records.items():
+        date = None
+        if shape.fullmatch(key[1]):
+            try:
+                when = dt.datetime.strptime(key[1], "%d/%b/%Y:%H:%M:%S %z")
+                date = when.astimezone(dt.timezone.utc).strftime("%Y%m%d")
+            except ValueError:
+                date = None
+        tokens = key[2].split(" ")
+        path = tokens[1].split("?")[0] if len(tokens) > 1 else None
+        groups.setdefault((date, path), []).append(seconds * 1000.0)
+    got = response_times_daily(LogTables(spark, sf001).log_lines()).collect()
+    assert {(r.date, r.path): r.timed_records for r in got} == {k: len(v) for k, v in groups.items()}
+    for r in got:
+        values = sorted(groups[(r.date, r.path)])
+        n = len(values)
+        for q, v in ((0.5, r.p50_ms), (0.95, r.p95_ms)):
+            assert v in values
+            lo = sum(1 for x in values if x < v - 1e-9) + 1
+            hi = sum(1 for x in values if x <= v + 1e-9)
+            assert lo <= q * n + 0.01 * n + 1 and hi >= q * n - 0.01 * n
