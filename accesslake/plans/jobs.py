@@ -49,7 +49,9 @@ def etl_job(
     records loaded is observed during the write itself, with no extra pass.
     """
     if rejects_path is not None:
-        rejected_lines(lines).write.mode("overwrite").parquet(rejects_path)
+        # Rejects are a small share spread over every task: rebalance them into
+        # a few files rather than one small file per task.
+        rejected_lines(lines).hint("rebalance").write.mode("overwrite").parquet(rejects_path)
     observed = Observation("load")
     records = transform_logs(lines).observe(observed, F.count(F.lit(1)).alias("records"))
     create_log_table(spark, table, location, fmt)

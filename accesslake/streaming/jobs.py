@@ -73,7 +73,7 @@ def _run(writer, available_now: bool) -> StreamingQuery:
 def _ingest_batch(spark: SparkSession, table: str, rejects_path: str):
     def ingest(batch: DataFrame, batch_id: int) -> None:
         # Rejects of this batch replace any earlier attempt at the same batch.
-        (rejected_lines(batch).withColumn("batch_id", F.lit(batch_id))
+        (rejected_lines(batch).withColumn("batch_id", F.lit(batch_id)).hint("rebalance")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(rejects_path))
         records = transform_logs(batch).checkpoint(eager=True)
