@@ -46,19 +46,15 @@ LINE_PATTERN = (
     + ' "([^"]*+)"'
 )
 
-# The grammar followed by a response time in seconds, as some servers append it
-# after the agent: a space, then digits with an optional fraction, then the end
-# of the line or white space.
-TIMED_LINE_PATTERN = LINE_PATTERN + r" ([0-9]+(?:\.[0-9]+)?)(?:[" + WHITESPACE_CLASS + r"]|\z)"
-
 # The same pattern followed by the rest of the line, so that one replacement
 # rewrites a whole matching line into a NUL mark and its seven groups, each
 # preceded by NUL. A line holding no NUL of its own therefore matched exactly
 # when the rewritten text starts with NUL, and one regex pass both tests and
 # splits it. Lines that hold a NUL fall back to a test and one extraction per group.
-_WHOLE_LINE_PATTERN = LINE_PATTERN + r"[\s\S]*"
+_WHOLE_LINE_PATTERN = LINE_PATTERN + r"([\s\S]*)"
 _NUL = "\u0000"
 _MARKED_GROUPS = "".join(f"{_NUL}${i}" for i in range(1, len(PARSED_FIELDS) + 1))
+_MARKED_GROUPS_AND_REST = _MARKED_GROUPS + f"{_NUL}${len(PARSED_FIELDS) + 1}"
 
 
 def line_matches(value: Column) -> Column:
@@ -66,37 +62,46 @@ def line_matches(value: Column) -> Column:
     return value.rlike(LINE_PATTERN)
 
 
-def rewrite_line(value: Column) -> Column:
-    """The line rewritten into NUL-marked groups when it matches, else unchanged."""
-    return F.regexp_replace(value, F.lit(_WHOLE_LINE_PATTERN), F.lit(_MARKED_GROUPS))
+def rewrite_line(value: Column, with_rest: bool = False) -> Column:
+    """The line rewritten into NUL-marked groups when it matches, else unchanged;
+    with_rest adds the text after the agent as one more group."""
+    marked = _MARKED_GROUPS_AND_REST if with_rest else _MARKED_GROUPS
+    return F.regexp_replace(value, F.lit(_WHOLE_LINE_PATTERN), F.lit(marked))
+
+
+# A response time as some servers write it right after the agent: a space, then
+# digits with an optional fraction, then white space or the end of the line.
+_RESPONSE_TIME = r"^ ([0-9]+(?:\.[0-9]+)?)(?:[" + WHITESPACE_CLASS + r"]|\z)"
 
 
-def response_seconds(value: Column) -> Column:
-    """The response time a matching line carries after its agent, in seconds;
-    NULL when it carries none."""
-    text = F.regexp_extract(value, TIMED_LINE_PATTERN, len(PARSED_FIELDS) + 1)
+def response_seconds(rest: Column) -> Column:
+    """The response time in seconds at the start of the text that follows a
+    line's agent (the `rest` group of parse_lines); NULL when there is none."""
+    text = F.regexp_extract(rest, _RESPONSE_TIME, 1)
     return F.when(text != "", text.cast("double"))
 
 
-def parse_lines(lines: DataFrame, keep: list[str]) -> DataFrame:
-    """The kept columns and the seven parsed parts of every matching line.
+def parse_lines(lines: DataFrame, keep: list[str], with_rest: bool = False) -> DataFrame:
+    """The kept columns and the seven parsed parts of every matching line, plus
+    `rest`, the text after the agent, when with_rest is set.
 
     Each line yields an array of zero or one part-arrays, which is exploded, so
     non-matching lines vanish and the rewrite runs once per line: a plain filter
     would be moved below the projection and repeat the regex work.
     """
     value = F.col("value")
+    groups = len(PARSED_FIELDS) + (1 if with_rest else 0)
+    names = PARSED_FIELDS + (["rest"] if with_rest else [])
     has_nul = F.instr(value, _NUL) > 0
-    exact = F.array(*[F.regexp_extract(value, LINE_PATTERN, i)
-                      for i in range(1, len(PARSED_FIELDS) + 1)])
+    exact = F.array(*[F.regexp_extract(value, _WHOLE_LINE_PATTERN, i) for i in range(1, groups + 1)])
     slow = F.filter(F.array(exact), lambda _: line_matches(value))
     fast = F.transform(
-        F.filter(F.array(rewrite_line(value)), lambda r: r.startswith(_NUL)),
-        lambda r: F.slice(F.split(r, _NUL, -1), 2, len(PARSED_FIELDS)),
+        F.filter(F.array(rewrite_line(value, with_rest)), lambda r: r.startswith(_NUL)),
+        lambda r: F.slice(F.split(r, _NUL, -1), 2, groups),
     )
     parts = lines.select(*keep, F.explode(F.when(has_nul, slow).otherwise(fast)).alias("_parts"))
     return parts.select(*keep, *[F.get(F.col("_parts"), i).alias(name)
-                                 for i, name in enumerate(PARSED_FIELDS)])
+                                 for i, name in enumerate(names)])
 
 
 # The same grammar in RE2 syntax (DuckDB), for SQL that states expected results.

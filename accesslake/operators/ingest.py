@@ -33,14 +33,16 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return spread_for_cpu(lines).where(~F.coalesce(line_matches(F.col("value")), F.lit(False)))
 
 
-def parse_log_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
+def parse_log_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_id",),
+                    with_rest: bool = False) -> DataFrame:
     """The seven text parts of every matching line, repeats kept, preceded by the
-    input columns named in `keep` (those present).
+    input columns named in `keep` (those present); with_rest adds `rest`, the
+    text after the agent.
 
     Parsing is the CPU-heavy step; an input of fewer partitions than cores is
     first spread over all of them."""
     kept = [c for c in keep if c in lines.columns]
-    return parse_lines(spread_for_cpu(lines.select(*kept, "value")), kept)
+    return parse_lines(spread_for_cpu(lines.select(*kept, "value")), kept, with_rest)
 
 
 def dedup_records(lines: DataFrame) -> DataFrame:

@@ -148,8 +148,8 @@ def response_times_daily(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
     the agent: timed records, and approximate median and 95th percentile in
     milliseconds (rank error at most n / accuracy). Copies of a record count once
     and keep the largest time written."""
-    parsed = parse_log_lines(lines, keep=("value",))
-    timed = parsed.withColumn("_seconds", response_seconds(F.col("value"))).where(
+    parsed = parse_log_lines(lines, keep=(), with_rest=True)
+    timed = parsed.withColumn("_seconds", response_seconds(F.col("rest"))).where(
         F.col("_seconds").isNotNull())
     records = timed.groupBy(*PARSED_FIELDS).agg(F.max("_seconds").alias("_seconds"))
     endpoint = request_tokens(F.col("request"))[1]
