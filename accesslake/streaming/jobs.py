@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from accesslake.functions.logtime import day_key, parse_log_time
 from accesslake.functions.record import record_digest
@@ -25,9 +26,6 @@ from accesslake.schema import LOG_LINES_COLUMNS, LOG_LINES_SCHEMA, PARSED_FIELDS
 from accesslake.session import ensure_checkpoint_dir, path_exists
 from accesslake.sources.logtable import create_log_table, scan_log_table
 
-# Whole-second request times make a 30-minute gap and this gap agree: sessions
-# stay together across exactly 30 minutes and split at 30 minutes and a second.
-SESSION_GAP = "30 minutes 500 milliseconds"
 LATE_AFTER_SECONDS = 24 * 3600
 
 
@@ -231,17 +229,101 @@ def start_device_counts_hourly(lines: DataFrame, output_path: str, checkpoint: s
     return _run(writer, available_now)
 
 
-def start_sessions(lines: DataFrame, output_path: str, checkpoint: str,
+_SESSION_STATE = "starts array<long>, ends array<long>, hits array<long>"
+_SESSION_CHANGES = ("ip string, useragent string, start long, end long, hits long, "
+                    "replaced array<long>")
+_GAP_MICROS = 30 * 60 * 1_000_000
+
+
+def _merge_sessions(sessions: list, times: list, gap: int) -> list:
+    """Sweep sessions (start, end, hits) and new request times, sorted by start,
+    joining neighbours no more than `gap` apart."""
+    items = sorted(list(sessions) + [(t, t, 1) for t in times])
+    merged = [list(items[0])]
+    for start, end, hits in items[1:]:
+        current = merged[-1]
+        if start - current[1] <= gap:
+            current[1] = max(current[1], end)
+            current[2] += hits
+        else:
+            merged.append([start, end, hits])
+    return [tuple(m) for m in merged]
+
+
+def _session_updates(gap: int):
+    import pandas as pd
+
+    def update(key, batches, state):
+        times = [int(t) for batch in batches for t in batch["t"]]
+        old = list(zip(*state.get)) if state.exists else []
+        new = _merge_sessions(old, times, gap)
+        state.update(([s for s, _, _ in new], [e for _, e, _ in new], [h for _, _, h in new]))
+        unchanged = set(old) & set(new)
+        rows = []
+        for session in new:
+            if session in unchanged:
+                continue
+            start, end, hits = session
+            replaced = [s for s, e, _ in old if start <= s <= end] + [start]
+            rows.append((key[0], key[1], start, end, hits, replaced))
+        if rows:
+            yield pd.DataFrame(rows, columns=["ip", "useragent", "start", "end", "hits", "replaced"])
+
+    return update
+
+
+def read_sessions(spark: SparkSession, path: str) -> DataFrame:
+    """Sessions kept by start_sessions: ip, useragent, session_start, session_end, hits."""
+    schema = "ip string, useragent string, session_start timestamp, session_end timestamp, hits long, day string"
+    return spark.read.schema(schema).parquet(path).select(
+        "ip", "useragent", "session_start", "session_end", "hits")
+
+
+def _apply_session_changes(spark: SparkSession, path: str):
+    def apply(changes: DataFrame, batch_id: int) -> None:
+        changes = changes.checkpoint(eager=True)
+        removed = changes.select("ip", "useragent", F.explode("replaced").alias("_start"))
+        starts = removed.select(F.col("_start").alias("start")).unionByName(changes.select("start"))
+        days = [r[0] for r in starts.select(
+            day_key(F.timestamp_micros("start")).alias("day")).distinct().collect()]
+        if not days:
+            return
+        added = changes.select(
+            "ip", "useragent", F.timestamp_micros("start").alias("session_start"),
+            F.timestamp_micros("end").alias("session_end"), "hits")
+        if path_exists(spark, path):
+            stored = read_sessions(spark, path).where(day_key(F.col("session_start")).isin(days))
+            gone = removed.select("ip", "useragent", F.timestamp_micros("_start").alias("session_start"))
+            kept = stored.join(gone, ["ip", "useragent", "session_start"], "left_anti")
+            result = kept.unionByName(added)
+        else:
+            result = added
+        result = result.withColumn("day", day_key(F.col("session_start"))).checkpoint(eager=True)
+        (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day").parquet(path))
+
+    return apply
+
+
+def start_sessions(spark: SparkSession, lines: DataFrame, output_path: str, checkpoint: str,
                    available_now: bool = True) -> StreamingQuery:
     """Visitor sessions (ip, useragent; split after more than 30 idle minutes)
-    over distinct records, merged as out-of-order lines arrive."""
+    over distinct records, merged as out-of-order lines arrive.
+
+    The state per visitor is its sessions (start, end, hits), never its records,
+    so a busy visitor costs a handful of intervals. Each batch emits only the
+    sessions it changed, with the starts they replace; the sink rewrites just
+    the start-day partitions of `output_path` those touch, and a replayed batch
+    replaces the same rows again.
+    """
+    ensure_checkpoint_dir(spark)
     records = enrich(distinct_records(lines).drop("_digest"))
-    sessions = (records.where(F.col("timestamp").isNotNull())
-                .groupBy("ip", "useragent", F.session_window("timestamp", SESSION_GAP))
-                .agg(F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"),
-                     F.count(F.lit(1)).alias("hits"))
-                .select("ip", "useragent", "session_start", "session_end", "hits"))
-    writer = (sessions.writeStream.outputMode("complete").foreachBatch(_replace_all(output_path))
+    times = (records.where(F.col("timestamp").isNotNull())
+             .select("ip", "useragent", F.unix_micros("timestamp").alias("t")))
+    changes = times.groupBy("ip", "useragent").applyInPandasWithState(
+        _session_updates(_GAP_MICROS), _SESSION_CHANGES, _SESSION_STATE, "update",
+        GroupStateTimeout.NoTimeout)
+    writer = (changes.writeStream.outputMode("update")
+              .foreachBatch(_apply_session_changes(spark, output_path))
               .option("checkpointLocation", checkpoint))
     return _run(writer, available_now)
-

@@ -96,8 +96,8 @@ def test_device_counts_and_sessions(spark, run):
     expected = (records.where(F.col("timestamp").isNotNull())
                 .groupBy(F.date_trunc("hour", "timestamp").alias("window_start"), "device").count())
     assert rows_of(spark.read.parquet(f"{out}/d")) == rows_of(expected)
-    _, everything = run(lambda stream, ck: jobs.start_sessions(stream, f"{out}/s", ck))
-    assert rows_of(spark.read.parquet(f"{out}/s")) == rows_of(sessionize_visits(transform_logs(everything)))
+    _, everything = run(lambda stream, ck: jobs.start_sessions(spark, stream, f"{out}/s", ck))
+    assert rows_of(jobs.read_sessions(spark, f"{out}/s")) == rows_of(sessionize_visits(transform_logs(everything)))
 
 
 def test_ingest_from_text_files(spark):
@@ -114,3 +114,12 @@ def test_ingest_from_text_files(spark):
                               f"{folder}/table", f"{folder}/rejects", f"{folder}/ck").awaitTermination()
     expected = transform_logs(spark.createDataFrame([(v,) for v in values], "value string"))
     assert rows_of(scan_log_table(spark, table)) == rows_of(expected)
+
+
+def test_session_merge_sweep():
+    gap = 1800
+    old = [(0, 100, 3), (5000, 5000, 1)]
+    # A time bridging both sessions joins them; exactly `gap` apart still joins.
+    assert jobs._merge_sessions(old, [1900, 3500], gap) == [(0, 5000, 6)]
+    assert jobs._merge_sessions(old, [7000], gap) == [(0, 100, 3), (5000, 5000, 1), (7000, 7000, 1)]
+    assert jobs._merge_sessions([], [10, 10, 1811], gap) == [(10, 10, 2), (1811, 1811, 1)]
