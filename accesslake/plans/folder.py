@@ -42,14 +42,17 @@ def _stored(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Ingest -------------------------------------------------------------------
 
 def read_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered line as stored, with the fixed line schema."""
     return _tables(spark, tables_dir).log_lines().select(*LOG_LINES_COLUMNS)
 
 
 def parse_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """line_id and the seven parsed parts of every matching line, repeats kept."""
     return ingest.parse_log_lines(_tables(spark, tables_dir).log_lines())
 
 
 def drop_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The delivered lines that fit the grammar, unchanged."""
     return ingest.drop_malformed_lines(_tables(spark, tables_dir).log_lines())
 
 
@@ -61,10 +64,12 @@ def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedup_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per distinct seven-part record."""
     return ingest.dedup_records(_tables(spark, tables_dir).log_lines())
 
 
 def record_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many distinct records a load of all lines produces."""
     return ingest.record_count(_tables(spark, tables_dir).log_lines())
 
 
@@ -73,46 +78,55 @@ def _distinct_parts(spark: SparkSession, tables_dir: str, column: str) -> DataFr
 
 
 def split_request(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct request with its method, endpoint and protocol."""
     requests = _distinct_parts(spark, tables_dir, "request")
     return requests.select("request", *request_tokens(F.col("request")))
 
 
 def parse_log_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct written time with the instant it names."""
     times = _distinct_parts(spark, tables_dir, "datetime")
     return times.select("datetime", parse_time_column(F.col("datetime")).alias("timestamp"))
 
 
 def day_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct written time with its instant and UTC day key."""
     return parse_log_time(spark, tables_dir).withColumn("date", day_key_column(F.col("timestamp")))
 
 
 def week_start(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct written time with its instant and the Sunday starting its week."""
     return parse_log_time(spark, tables_dir).withColumn(
         "week_date", week_start_column(F.col("timestamp")))
 
 
 def classify_device(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct agent with its device class."""
     agents = _distinct_parts(spark, tables_dir, "useragent")
     return agents.select("useragent", device_column("useragent").alias("device"))
 
 
 def classify_device_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct agent labelled by the session SQL function built from the device rules."""
     name = register_device_function(spark)
     agents = _distinct_parts(spark, tables_dir, "useragent")
     return agents.selectExpr("useragent", f"{name}(useragent) AS device")
 
 
 def transform_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log records of all delivered lines, thirteen log-table columns."""
     return _records(spark, tables_dir)
 
 
 def data_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line and record counts at each stage of a load."""
     return ingest.data_quality_summary(_tables(spark, tables_dir).log_lines())
 
 
 # Table and jobs -----------------------------------------------------------
 
 def scan_log_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored log table with its fixed schema and column order."""
     return _stored(spark, tables_dir)
 
 
@@ -135,6 +149,7 @@ def sql_over_logs_query(spark: SparkSession, logs: DataFrame, query: str, view:
 
 
 def sql_over_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The default question asked of the stored table through SQL."""
     return sql_over_logs_query(spark, _stored(spark, tables_dir), DEFAULT_LOGS_SQL)
 
 
@@ -147,6 +162,7 @@ def write_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def etl_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all lines into a fresh day-partitioned table; return its rows."""
     table = unique_table_name("logs")
     result = jobs.etl_job(spark, _tables(spark, tables_dir).log_lines(), table,
                           scratch_path(spark, "log_table"), scratch_path(spark, "rejects"))
@@ -154,10 +170,12 @@ def etl_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the four reports of the stored table as CSV; return their rows."""
     return jobs.report_job(spark, _stored(spark, tables_dir), scratch_path(spark, "reports"))
 
 
 def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all lines, then export the four reports of the new table."""
     return jobs.daily_refresh(
         spark, _tables(spark, tables_dir).log_lines(), unique_table_name("logs"),
         scratch_path(spark, "log_table"), scratch_path(spark, "reports"),
@@ -165,32 +183,39 @@ def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def log_table_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, addresses and time range per day partition of the stored table."""
     return traffic.log_table_day_counts(_stored(spark, tables_dir))
 
 
 # Reports over the stored table -------------------------------------------
 
 def top5_ips_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five client addresses with most hits per day of the stored table."""
     return reports.top5_ips_daily(_stored(spark, tables_dir))
 
 
 def top5_devices_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five device classes with most hits per day of the stored table."""
     return reports.top5_devices_daily(_stored(spark, tables_dir))
 
 
 def top5_ips_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five client addresses with most hits per Sunday-started week."""
     return reports.top5_ips_weekly(_stored(spark, tables_dir))
 
 
 def top5_devices_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five device classes with most hits per Sunday-started week."""
     return reports.top5_devices_weekly(_stored(spark, tables_dir))
 
 
 def hits_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hits per (grain, dimension, period, key) of the stored table."""
     return reports.hits_by_period(_stored(spark, tables_dir))
 
 
 def rank_within_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's client addresses numbered by descending hits."""
     counts = reports.count_hits(_stored(spark, tables_dir), "date", "ip")
     return reports.rank_within_period(counts, "date", "ip")
 
@@ -202,171 +227,210 @@ def top_n_per_period(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first twenty rows of the ordered daily top-address report."""
     return reports.report_preview(_stored(spark, tables_dir), 20)
 
 
 # Traffic over freshly loaded records --------------------------------------
 
 def status_class_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hits per day and status class."""
     return traffic.status_class_daily(_records(spark, tables_dir))
 
 
 def top_endpoints_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most requested paths per day."""
     return traffic.top_endpoints_daily(_records(spark, tables_dir))
 
 
 def bytes_served_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, bytes served and responses of unknown size per day."""
     return traffic.bytes_served_daily(_records(spark, tables_dir))
 
 
 def hourly_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hits and distinct addresses per UTC hour."""
     return traffic.hourly_hits(_records(spark, tables_dir))
 
 
 def unique_ips_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct addresses and hits per day."""
     return traffic.unique_ips_daily(_records(spark, tables_dir))
 
 
 def error_rate_by_endpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hits, server errors and their share per path."""
     return traffic.error_rate_by_endpoint(_records(spark, tables_dir))
 
 
 def referrer_hosts_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hits per referring host per week."""
     return traffic.referrer_hosts_weekly(_records(spark, tables_dir))
 
 
 def unknown_agent_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Agents the device rules label NA, by traffic."""
     return traffic.unknown_agent_report(_records(spark, tables_dir))
 
 
 def not_found_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty paths answering 404 most often."""
     return traffic.not_found_paths(_records(spark, tables_dir))
 
 
 def top_referrers_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten referring pages with most hits per day."""
     return traffic.top_referrers_daily(_records(spark, tables_dir))
 
 
 def crawler_budget_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and crawler agent: hits, breadth and error share."""
     return traffic.crawler_budget_daily(_records(spark, tables_dir))
 
 
 def response_times_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Timed records and response-time percentiles per day and path."""
     return traffic.response_times_daily(_tables(spark, tables_dir).log_lines())
 
 
 def bot_share_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily share of hits from agents labelled Bot."""
     return traffic.bot_share_daily(_records(spark, tables_dir))
 
 
 def hot_key_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the busiest address and its share of hits."""
     return traffic.hot_key_share(_records(spark, tables_dir))
 
 
 def new_vs_returning_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, new and returning client addresses."""
     return traffic.new_vs_returning_daily(_records(spark, tables_dir))
 
 
 def week_over_week_ip_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each address's weekly hits against the week before."""
     return traffic.week_over_week_ip_change(_records(spark, tables_dir))
 
 
 def late_arrival_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matching lines per lateness bucket."""
     return traffic.late_arrival_summary(_tables(spark, tables_dir).log_lines())
 
 
 # Collector checks ---------------------------------------------------------
 
 def rejects_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and rejected lines per server."""
     t = _tables(spark, tables_dir)
     return delivery.rejects_by_host(t.log_lines(), t.log_files(), t.hosts())
 
 
 def reject_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected lines per server and reason."""
     t = _tables(spark, tables_dir)
     return delivery.reject_reasons(t.log_lines(), t.log_files(), t.hosts())
 
 
 def site_daily_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records and distinct clients per site and day."""
     t = _tables(spark, tables_dir)
     return delivery.site_daily_hits(t.log_lines(), t.log_files(), t.hosts())
 
 
 def validate_file_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered lines of each file against its declared count."""
     t = _tables(spark, tables_dir)
     return delivery.validate_file_counts(t.log_lines(), t.log_files())
 
 
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line ids delivered more than once, with arrival times."""
     return delivery.duplicate_deliveries(_tables(spark, tables_dir).log_lines())
 
 
 def sample_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A reproducible one-percent sample of delivered lines."""
     return delivery.sample_log_lines(_tables(spark, tables_dir).log_lines())
 
 
 # Approximate aggregates ---------------------------------------------------
 
 def approx_unique_ips_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct addresses per day."""
     return approx.approx_unique_ips_daily(_records(spark, tables_dir))
 
 
 def approx_distinct_paths_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct paths per week."""
     return approx.approx_distinct_paths_weekly(_records(spark, tables_dir))
 
 
 def approx_top_ips_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heavy-hitter addresses per week with estimated hits."""
     return approx.approx_top_ips_weekly(_records(spark, tables_dir))
 
 
 def size_percentiles_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 95th and 99th percentile of response size per day."""
     return approx.size_percentiles_daily(_records(spark, tables_dir))
 
 
 # Clients, sessions, links, models -----------------------------------------
 
 def ip_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Behaviour features per client address."""
     return clients.ip_feature_table(_records(spark, tables_dir))
 
 
 def ip_activity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity profile per client address."""
     return clients.ip_activity_profile(_records(spark, tables_dir))
 
 
 def latest_ip_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current analyst verdict per normalized address."""
     return clients.latest_ip_verdict(_tables(spark, tables_dir).ip_reviews())
 
 
 def sessionize_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visitor sessions split by more than 30 idle minutes."""
     return sessions.sessionize_visits(_records(spark, tables_dir))
 
 
 def session_summary_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions, mean length and duration, and one-hit sessions per day."""
     return sessions.session_summary_daily(sessions.sessionize_visits(_records(spark, tables_dir)))
 
 
 def internal_link_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Followed internal links with counts."""
     return links.internal_link_graph(_records(spark, tables_dir))
 
 
 def path_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page rank of site paths over followed internal links."""
     return links.path_rank(spark, links.internal_link_graph(_records(spark, tables_dir)))
 
 
 def hourly_traffic_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """UTC hours whose hits stray far from the median."""
     return models.hourly_traffic_anomalies(traffic.hourly_hits(_records(spark, tables_dir)))
 
 
 def bot_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A learned score per address: how likely a crawler or abuser."""
     features = clients.ip_feature_table(_records(spark, tables_dir))
     return models.bot_classifier(features, _tables(spark, tables_dir).ip_reviews())
 
 
 def client_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Behaviour clusters of client addresses."""
     return models.client_clusters(clients.ip_feature_table(_records(spark, tables_dir)))
 
 
 def daily_hits_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast daily hits for the week after the last observed day."""
     return models.daily_hits_forecast(_records(spark, tables_dir))
 
 
