@@ -1,11 +1,12 @@
 """The day-partitioned log table: create, scan, replace, upsert and maintain it.
 
 The table is a catalog table over an explicit storage location, partitioned by
-`date` (yyyyMMdd text; NULL rows go to the default partition). File formats such
-as Parquet cannot swap a whole table atomically, so every rewrite first
-materializes its new rows (a reliable checkpoint below `spark.checkpoint.dir`)
-and only then replaces the affected partitions, and refuses to run when there is
-nothing to write.
+`date` (yyyyMMdd text; NULL rows go to the default partition). Writes rebalance
+rows by day so that each day gets a few large files. A full replacement refuses
+an empty batch before anything is deleted. Rewrites that read the table they
+replace (merge, backfill, compaction) first materialize their new rows in a
+reliable checkpoint below `spark.checkpoint.dir`, then overwrite only the
+affected day partitions.
 """
 
 from __future__ import annotations
