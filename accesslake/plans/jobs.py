@@ -18,7 +18,12 @@ from accesslake.functions.grammar import line_matches
 from accesslake.operators.ingest import rejected_lines, transform_logs
 from accesslake.operators.reports import STANDARD_REPORTS, hits_by_period, report_order, top_n_per_period
 from accesslake.sources.csv import read_report_csv, write_report_csv
-from accesslake.sources.logtable import create_log_table, overwrite_log_table, scan_log_table
+from accesslake.sources.logtable import (
+    EmptyBatchError,
+    create_log_table,
+    overwrite_log_table,
+    scan_log_table,
+)
 
 REPORT_SIZE = 5
 
@@ -48,6 +53,11 @@ def etl_job(
     line fits, nothing is written and EmptyBatchError is raised. The number of
     records loaded is observed during the write itself, with no extra pass.
     """
+    # Any matching line proves the batch non-empty; the scan stops at the first.
+    # Nothing at all is written before that is known.
+    probe = lines.where(line_matches(F.col("value")))
+    if probe.isEmpty():
+        raise EmptyBatchError(f"no line fits the grammar; {table} is left unchanged")
     if rejects_path is not None:
         # Rejects are a small share spread over every task: rebalance them into
         # a few files rather than one small file per task.
@@ -55,8 +65,6 @@ def etl_job(
     observed = Observation("load")
     records = transform_logs(lines).observe(observed, F.count(F.lit(1)).alias("records"))
     create_log_table(spark, table, location, fmt)
-    # Any matching line proves the batch non-empty; the scan stops at the first.
-    probe = lines.where(line_matches(F.col("value")))
     overwrite_log_table(spark, records, table, location, fmt, probe=probe)
     return LoadResult(table, observed.get.get("records"), rejects_path)
 

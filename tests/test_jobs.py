@@ -52,9 +52,11 @@ def test_etl_refuses_input_without_records(spark, odd):
     jobs.etl_job(spark, _text_input(spark), table, location)
     before = rows_of(logtable.scan_log_table(spark, table))
     junk = spark.createDataFrame([("garbage",), (None,)], "value string")
+    rejects = tempfile.mkdtemp(dir="/tmp") + "/r"
     with pytest.raises(logtable.EmptyBatchError):
-        jobs.etl_job(spark, junk, table, location)
+        jobs.etl_job(spark, junk, table, location, rejects)
     assert rows_of(logtable.scan_log_table(spark, table)) == before
+    assert not glob.glob(rejects + "*")
 
 
 def test_etl_twice_gives_same_rows(spark, odd):
