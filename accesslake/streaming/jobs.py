@@ -22,7 +22,7 @@ from accesslake.functions.logtime import day_key, parse_log_time
 from accesslake.functions.record import record_digest
 from accesslake.operators.ingest import enrich, parse_log_lines, rejected_lines, transform_logs
 from accesslake.operators.reports import top_n_per_period
-from accesslake.schema import LOG_LINES_COLUMNS, LOG_LINES_SCHEMA, PARSED_FIELDS, RECORD_KEY
+from accesslake.schema import LOG_LINES_SCHEMA, PARSED_FIELDS, RECORD_KEY
 from accesslake.session import ensure_checkpoint_dir, path_exists
 from accesslake.sources.logtable import create_log_table, scan_log_table
 
@@ -81,7 +81,7 @@ def _ingest_batch(spark: SparkSession, table: str, rejects_path: str):
         in_days = _days_filter(days)
         stored = scan_log_table(spark, table).where(in_days).select(*RECORD_KEY)
         fresh = records.join(stored, on=RECORD_KEY, how="left_anti")
-        fresh.select(*spark.table(table).columns).write.insertInto(table)
+        fresh.hint("rebalance", "date").select(*spark.table(table).columns).write.insertInto(table)
         spark.catalog.refreshTable(table)
 
     return ingest
@@ -111,8 +111,8 @@ def start_log_ingest(
 
 
 def read_stream_rejects(spark: SparkSession, rejects_path: str) -> DataFrame:
-    """The rejects written by start_log_ingest, in the line schema."""
-    return spark.read.schema(LOG_LINES_SCHEMA).parquet(rejects_path).select(*LOG_LINES_COLUMNS)
+    """The rejects written by start_log_ingest, with the columns the stream had."""
+    return spark.read.parquet(rejects_path).drop("batch_id")
 
 
 # --- Running counts per day and client address --------------------------------
