@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslake.functions.logtime import week_start, week_start_sql
+from accesslake.plans.sizing import broadcast_if_small
+from accesslake.session import ensure_checkpoint_dir
 
 DAILY = "date"
 WEEKLY = "week_date"
@@ -33,14 +35,44 @@ def _rank_window(period: str, key: str) -> Window:
 
 
 def rank_within_period(counts: DataFrame, period: str, key: str) -> DataFrame:
-    """Number the keys of each period 1..n by descending hits (`rn`, an int)."""
-    return counts.withColumn("rn", F.row_number().over(_rank_window(period, key)))
-
-
-def top_n_per_period(counts: DataFrame, period: str, key: str, n: int = 5) -> DataFrame:
-    """The n keys with most hits in each period, columns (period, key, hits)."""
-    ranked = rank_within_period(counts, period, key)
-    return ranked.where(F.col("rn") <= F.lit(n)).select(period, key, "hits")
+    """Number the keys of each period 1..n by descending hits (`rn`, an int),
+    ties to the smaller key.
+
+    A period can hold a large share of all keys, so no period is gathered into
+    one task: rows are range-partitioned and sorted by (period, hits desc, key),
+    numbered within each partition, and shifted by the number of the period's
+    rows in earlier partitions, taken from a small per-(partition, period)
+    table. The numbered rows are checkpointed so both reads of them agree.
+    """
+    ensure_checkpoint_dir(counts.sparkSession)
+    order = [F.asc_nulls_first(period), F.desc("hits"), F.asc(key)]
+    numbered = (
+        counts.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    firsts = numbered.groupBy("_part", F.col(period).alias("_period")).agg(
+        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy("_period").orderBy("_part").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = broadcast_if_small(firsts.withColumn(
+        "_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))))
+    same = (numbered["_part"] == offsets["_part"]) & numbered[period].eqNullSafe(offsets["_period"])
+    rn = (F.col("_before") + (F.col("_pos") - F.col("_first")) + 1).cast("int")
+    return numbered.join(offsets, same).select(*[numbered[c] for c in counts.columns], rn.alias("rn"))
+
+
+def top_n_per_period(counts: DataFrame, period: str, key: str, n: int = 5,
+                     extra: tuple[str, ...] = ()) -> DataFrame:
+    """The n keys with most hits in each period, columns (period, key, hits) and
+    any `extra` columns of `counts`.
+
+    Ranked with a window that Spark plans as a partial limit per task before the
+    shuffle on the period, so each period moves at most n rows per task."""
+    ranked = counts.withColumn("rn", F.row_number().over(_rank_window(period, key)))
+    return ranked.where(F.col("rn") <= F.lit(n)).select(period, key, "hits", *extra)
 
 
 def report_order(period: str, key: str) -> list[Column]:

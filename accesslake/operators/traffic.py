@@ -22,7 +22,7 @@ from accesslake.functions.logtime import (
 from accesslake.functions.grammar import response_seconds
 from accesslake.functions.request import path_of, referrer_host, request_tokens
 from accesslake.operators.ingest import PARSED_LINES_SQL, TRANSFORM_LOGS_SQL, parse_log_lines
-from accesslake.operators.reports import rank_within_period, top_n_per_period, top_n_sql
+from accesslake.operators.reports import top_n_per_period, top_n_sql
 from accesslake.schema import PARSED_FIELDS
 
 
@@ -122,11 +122,7 @@ def top_referrers_daily(logs: DataFrame, n: int = 10) -> DataFrame:
         .groupBy("date", page.alias("referrer_page"))
         .agg(_hits(), F.count_distinct("ip").alias("distinct_ips"))
     )
-    return (
-        rank_within_period(counts, "date", "referrer_page")
-        .where(F.col("rn") <= F.lit(n))
-        .select("date", "referrer_page", "hits", "distinct_ips")
-    )
+    return top_n_per_period(counts, "date", "referrer_page", n, extra=("distinct_ips",))
 
 
 def crawler_budget_daily(logs: DataFrame) -> DataFrame:

@@ -82,3 +82,26 @@ def test_plan_limits_each_period_before_the_shuffle_and_prunes_columns(spark, od
     assert "WindowGroupLimit" in plan
     text = reports.top5_ips_daily(LogTables(spark, odd).loaded_logs())._jdf.queryExecution().toString()
     assert "ReadSchema: struct<date:string,ip:string>" in text or "struct<date:string,ip:string>" in text
+
+
+def test_rank_spreads_a_huge_period_over_partitions(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    rng = random.Random(7)
+    rows = [("20240101", f"k{i:05d}", rng.randint(1, 50)) for i in range(6000)]
+    rows += [(None, f"n{i}", rng.randint(1, 3)) for i in range(40)]
+    rows += [("20240102", f"k{i}", 1) for i in range(3)]
+    counts = spark.createDataFrame(rows, "date string, ip string, hits long")
+    window = Window.partitionBy("date").orderBy(F.desc("hits"), F.asc("ip"))
+    expected = {tuple(r) for r in counts.withColumn("rn", F.row_number().over(window)).collect()}
+    # Keep all range partitions, so the big day really spans several of them.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = reports.rank_within_period(counts, "date", "ip")
+        assert {tuple(r) for r in got.collect()} == expected
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    spans = reports.rank_within_period(counts.repartition(1), "date", "ip")
+    assert spans.count() == len(rows)
