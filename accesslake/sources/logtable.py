@@ -18,11 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslake.functions.device import classify_device
+from accesslake.functions.record import record_digest
 from accesslake.schema import (
     LOG_TABLE_COLUMNS,
     LOG_TABLE_SCHEMA,
     PARTITION_COLUMN,
-    RECORD_KEY,
     ddl,
 )
 from accesslake.session import ensure_checkpoint_dir, path_exists
@@ -155,7 +155,11 @@ def merge_into_log_table(spark: SparkSession, records: DataFrame, table: str) ->
     if not days:
         return days
     stored = scan_log_table(spark, table).where(_days_filter(days))
-    kept = stored.join(batch.select(*RECORD_KEY), on=RECORD_KEY, how="left_anti")
+    # Keys are compared through their 32-byte digest, so the shuffle moves that
+    # instead of seven strings per row.
+    batch_keys = batch.select(record_digest().alias("_key"))
+    kept = (stored.withColumn("_key", record_digest())
+            .join(batch_keys, "_key", "left_anti").drop("_key"))
     merged = kept.unionByName(batch).checkpoint(eager=True)
     _insert(spark, merged, table, dynamic=True)
     return days

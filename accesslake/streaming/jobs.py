@@ -22,7 +22,7 @@ from accesslake.functions.logtime import day_key, parse_log_time
 from accesslake.functions.record import record_digest
 from accesslake.operators.ingest import enrich, parse_log_lines, rejected_lines, transform_logs
 from accesslake.operators.reports import top_n_per_period
-from accesslake.schema import LOG_LINES_SCHEMA, PARSED_FIELDS, RECORD_KEY
+from accesslake.schema import LOG_LINES_SCHEMA, PARSED_FIELDS
 from accesslake.session import ensure_checkpoint_dir, path_exists
 from accesslake.sources.logtable import create_log_table, scan_log_table
 
@@ -79,8 +79,10 @@ def _ingest_batch(spark: SparkSession, table: str, rejects_path: str):
         if not days:
             return
         in_days = _days_filter(days)
-        stored = scan_log_table(spark, table).where(in_days).select(*RECORD_KEY)
-        fresh = records.join(stored, on=RECORD_KEY, how="left_anti")
+        # Compared through the 32-byte record digest: the shuffle moves that,
+        # not seven strings per stored row of the touched days.
+        stored = scan_log_table(spark, table).where(in_days).select(record_digest().alias("_key"))
+        fresh = records.withColumn("_key", record_digest()).join(stored, "_key", "left_anti").drop("_key")
         fresh.hint("rebalance", "date").select(*spark.table(table).columns).write.insertInto(table)
         spark.catalog.refreshTable(table)
 
