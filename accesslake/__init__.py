@@ -7,4 +7,4 @@ day and per week. Every step is a lazy DataFrame transformation built from
 Spark's own expressions, so the same code runs on a laptop or a cluster.
 """
 
-__all__ = ["schema"]
+__version__ = "0.1.0"
