@@ -34,6 +34,11 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.transform_logs(_tables(spark, tables_dir).log_lines())
 
 
+def _text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered lines as the load reads raw log text: one `value` column."""
+    return _tables(spark, tables_dir).log_lines().select("value")
+
+
 def _stored(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored log table an earlier load left."""
     return logtable.scan_log_location(spark, _tables(spark, tables_dir).path("loaded_logs"))
@@ -164,7 +169,7 @@ def write_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def etl_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load all lines into a fresh day-partitioned table; return its rows."""
     table = unique_table_name("logs")
-    result = jobs.etl_job(spark, _tables(spark, tables_dir).log_lines(), table,
+    result = jobs.etl_job(spark, _text_lines(spark, tables_dir), table,
                           scratch_path(spark, "log_table"), scratch_path(spark, "rejects"))
     return logtable.scan_log_table(spark, result.table)
 
@@ -177,7 +182,7 @@ def report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load all lines, then export the four reports of the new table."""
     return jobs.daily_refresh(
-        spark, _tables(spark, tables_dir).log_lines(), unique_table_name("logs"),
+        spark, _text_lines(spark, tables_dir), unique_table_name("logs"),
         scratch_path(spark, "log_table"), scratch_path(spark, "reports"),
         scratch_path(spark, "rejects"))
 
