@@ -30,6 +30,10 @@ from accesslake.sources.csv import write_single_csv
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+# Formats whose partitions the catalog tracks from folders; transactional
+# formats keep their own partition metadata and need no recovery.
+FILE_FORMATS = ("parquet", "orc", "csv", "json", "text", "avro")
+
 # A day partition holds at most one row of per-day metadata, so a table's list of
 # days stays far below this; above it the metadata is joined without broadcast.
 MAX_BROADCAST_DAYS = 200_000
@@ -62,7 +66,7 @@ def create_log_table(spark: SparkSession, table: str, location: str, fmt: str =
         f"CREATE TABLE IF NOT EXISTS {table} ({ddl(LOG_TABLE_SCHEMA)}) "
         f"USING {fmt} PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{location}'"
     )
-    if path_exists(spark, location):
+    if fmt.lower() in FILE_FORMATS and path_exists(spark, location):
         spark.catalog.recoverPartitions(table)
 
 
