@@ -99,6 +99,24 @@ def site_daily_hits(lines: DataFrame, files: DataFrame, hosts: DataFrame) -> Dat
     )
 
 
+def status_by_host_daily(lines: DataFrame, files: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Per server and day: records (de-duplicated within the server), server
+    errors (5xx) and their share, to spot one failing server behind healthy
+    totals. The file-to-host map has one row per file and is broadcast when its
+    size allows."""
+    host_of_file = broadcast_if_small(files.select("file_id", "host"))
+    parsed = _parse(lines.join(host_of_file, "file_id"), keep=("host",))
+    records = parsed.dropDuplicates(["host", "ip", "datetime", "request", "status", "size",
+                                     "referrer", "useragent"])
+    return (
+        records.withColumn("date", day_key(parse_log_time(F.col("datetime"))))
+        .groupBy("host", "date")
+        .agg(F.count(F.lit(1)).alias("hits"),
+             F.count_if(F.col("status").startswith("5")).alias("server_errors"))
+        .withColumn("error_share", F.col("server_errors") / F.col("hits"))
+    )
+
+
 def validate_file_counts(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Per registered file: delivered rows, distinct line numbers, and whether
     they agree with the declared count ('ok', 'missing', 'extra', 'unknown')."""
@@ -181,3 +199,12 @@ SELECT line_id, count(*) AS copies, min(received_at) AS first_received,
        (count(DISTINCT value) = 0) OR (count(DISTINCT value) = 1 AND count(value) = count(*)) AS same_value
 FROM log_lines GROUP BY line_id HAVING count(*) > 1
 """
+
+STATUS_BY_HOST_DAILY_SQL = f"""
+SELECT host, {day_key_sql(log_time_sql('datetime'))} AS "date", count(*) AS hits,
+       count(*) FILTER (WHERE status LIKE '5%') AS server_errors,
+       count(*) FILTER (WHERE status LIKE '5%') / count(*) AS error_share
+FROM (SELECT DISTINCT f.host, p.ip, p.datetime, p.request, p.status, p.size, p.referrer, p.useragent
+      FROM ({PARSED_LINES_SQL}) AS p JOIN log_files AS f ON p.file_id = f.file_id) AS r
+GROUP BY ALL
+"""

@@ -59,6 +59,18 @@ def bytes_served_daily(logs: DataFrame) -> DataFrame:
     )
 
 
+def bytes_by_client_daily(logs: DataFrame) -> DataFrame:
+    """Per client address and day: requests, bytes served (all-digit sizes) and
+    responses of unknown size, to find the clients that pull the most data."""
+    numeric = F.col("size").rlike("^[0-9]+$")
+    return logs.groupBy("date", "ip").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.coalesce(F.sum(F.when(numeric, F.col("size").cast("decimal(38,0)"))), F.lit(0))
+        .cast("long").alias("bytes"),
+        F.count_if(~numeric).alias("unknown_size"),
+    )
+
+
 def hourly_hits(logs: DataFrame) -> DataFrame:
     """Hits and distinct client addresses per UTC hour that has records."""
     return (
@@ -368,3 +380,10 @@ SELECT "date", useragent, count(*) AS hits, count(DISTINCT {_PATH}) AS distinct_
        count(*) FILTER (WHERE status LIKE '4%' OR status LIKE '5%') / count(*) AS error_share
 FROM logs WHERE device = 'Bot' GROUP BY ALL
 """
+
+BYTES_BY_CLIENT_DAILY_SQL = f"""{_LOGS}
+SELECT "date", ip, count(*) AS requests,
+       CAST(coalesce(sum(TRY_CAST(size AS HUGEINT)) FILTER (WHERE regexp_full_match(size, '[0-9]+')), 0) AS BIGINT) AS bytes,
+       count(*) FILTER (WHERE NOT regexp_full_match(size, '[0-9]+')) AS unknown_size
+FROM logs GROUP BY ALL
+"""

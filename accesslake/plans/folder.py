@@ -337,6 +337,17 @@ def reject_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivery.reject_reasons(t.log_lines(), t.log_files(), t.hosts())
 
 
+def status_by_host_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records, server errors and their share per server and day."""
+    t = _tables(spark, tables_dir)
+    return delivery.status_by_host_daily(t.log_lines(), t.log_files(), t.hosts())
+
+
+def bytes_by_client_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, bytes served and responses of unknown size per address and day."""
+    return traffic.bytes_by_client_daily(_records(spark, tables_dir))
+
+
 def site_daily_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records and distinct clients per site and day."""
     t = _tables(spark, tables_dir)
