@@ -119,3 +119,29 @@ def test_day_range_reads_only_its_days(spark, odd, staged):
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan or "partitionFilters" in plan or "PartitionCount" in plan
     assert len(glob.glob(f"{out}/part-*.csv")) == 1
+
+
+def test_compact_sizes_files_by_the_target(spark, odd):
+    import math
+
+    location = tempfile.mkdtemp(prefix="compact-small-", dir="/tmp") + "/t"
+    rows = LogTables(spark, odd).loaded_logs()
+    rows.repartition(4, F.xxhash64("ip", "datetime")).write.partitionBy("date").parquet(location)
+    table = f"logs_{uuid.uuid4().hex[:8]}"
+    logtable.create_log_table(spark, table, location)
+    before = {os.path.basename(f): sum(os.path.getsize(p) for p in glob.glob(f"{f}/*.parquet"))
+              for f in glob.glob(f"{location}/date=*")}
+    target = 6000
+    # Small test days: keep Spark from merging their buckets back into one task.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        logtable.compact_log_table(spark, table, location, target_bytes=target)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert rows_of(logtable.scan_log_table(spark, table)) == rows_of(rows)
+    split = 0
+    for folder, size in before.items():
+        files = glob.glob(f"{location}/{folder}/*.parquet")
+        assert 1 <= len(files) <= math.ceil(size / target)
+        split += len(files) > 1
+    assert split > 0
