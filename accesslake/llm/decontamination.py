@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Eight bytes of text are one machine word, so q-grams are read without hashing.
-Q = 8
-MAX_EDITS = 0.1
+# Long q-grams seldom occur by chance but allow for fewer edits: MAX_EDITS, edits per
+# character, has to stay well below 1 / Q.
+Q = 12
+MAX_EDITS = 0.06
 # Shorter items (after folding) are phrases that clean texts contain by chance.
 MIN_ITEM_CHARACTERS = 40
 # Benchmark text searched for in one pass; a larger benchmark takes more passes.
@@ -27,7 +28,7 @@ BLOCK_CHARACTERS = 20_000_000
 
 _SPACED = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 _SKETCH_BITS = 20
-_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+_SPREAD, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
 def fold(text: str) -> bytes:
@@ -36,8 +37,10 @@ def fold(text: str) -> bytes:
 
 
 def q_grams(folded: bytes) -> np.ndarray:
-    """The Q bytes from each place of a text, as integers."""
-    return np.ndarray(max(len(folded) - Q + 1, 0), "<u8", folded.ljust(Q), strides=1)
+    """A hash of the Q bytes from each place of a text, made of the eight bytes at its
+    start and the eight at its end, each read as one integer."""
+    eight = np.ndarray(max(len(folded) - 7, 0), "<u8", folded.ljust(8), strides=1)
+    return eight[: max(len(folded) - Q + 1, 0)] * _MIX ^ eight[Q - 8 :]
 
 
 def _sketch(grams: np.ndarray) -> np.ndarray:
@@ -88,12 +91,13 @@ def banded_edits(item: bytes, text: bytes, diagonal: int, width: int) -> tuple[i
     if low < high:
         padded[low - diagonal : high - diagonal] = np.frombuffer(text, np.uint8)[low:high]
     ramp = np.arange(width)
-    cost = np.where((diagonal + ramp >= 0) & (diagonal + ramp <= len(text)), 0, far)
+    # One more diagonal on the right that no alignment comes from.
+    cost = np.full(width + 1, far)
+    cost[:-1][(diagonal + ramp >= 0) & (diagonal + ramp <= len(text))] = 0
     for i, character in enumerate(item):
-        skipped = np.append(cost[1:], far) + 1
-        cost = np.minimum(cost + (padded[i : i + width] != character), skipped)
-        cost = np.minimum.accumulate(cost - ramp) + ramp
-    best = int(cost.argmin())
+        here = np.minimum(cost[:-1] + (padded[i : i + width] != character), cost[1:] + 1)
+        cost[:-1] = np.minimum.accumulate(here - ramp) + ramp
+    best = int(cost[:-1].argmin())
     return int(cost[best]), diagonal + best + len(item)
 
 
@@ -112,14 +116,15 @@ def find_passages(text: str, index: BenchmarkIndex) -> list[tuple[int, int, int]
     posting = np.repeat(index.first[slot], times) + nth
     item = index.items[posting]
     band = (np.repeat(at, times) - index.places[posting]) // (index.budgets[item] + 1)
-    # Each band spans two steps, so diagonals one step apart always share a band.
-    below = max(map(len, index.texts)) + 1
-    span = len(folded) + 2 * below
-    key = item * span + band + below
-    keys, counts = np.unique(np.concatenate([key, key - 1]), return_counts=True)
+    # Each band spans two steps, so diagonals one step apart always share a band. A place
+    # of an item counts once in a band, however often its q-gram comes up there.
+    longest = max(map(len, index.texts)) + 1
+    span = len(folded) + 2 * longest
+    key = (item * span + band + longest) * longest + index.places[posting]
+    keys, counts = np.unique(np.unique(np.concatenate([key, key - longest])) // longest, return_counts=True)
     item, band = np.divmod(keys, span)
     best: dict[int, tuple[int, int]] = {}
-    for i, j in zip(item[counts >= index.bounds[item]], band[counts >= index.bounds[item]] - below):
+    for i, j in zip(item[counts >= index.bounds[item]], band[counts >= index.bounds[item]] - longest):
         step = index.budgets[i] + 1
         found = banded_edits(index.texts[i], folded, int(j * step), int(2 * step))
         if found[0] <= index.budgets[i]:

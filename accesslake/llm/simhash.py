@@ -9,6 +9,8 @@ to meet on; the longer prefixes prune candidates before the full bit count.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -26,6 +28,8 @@ DISTANCE = 2
 PAIRWISE = 50
 
 _SEED = 42
+_PLACES = np.arange(8) * 256
+_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -37,18 +41,13 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     if len(words) <= shingle_words:
         hashes = [xxhash.xxh64_intdigest(line, _SEED)]
     else:
-        ends, at = [], -1
-        for word in words:
-            at += len(word) + 1
-            ends.append(at)
-        starts = [0, *(end + 1 for end in ends)]
+        starts = list(accumulate(map(len, words), lambda at, size: at + size + 1, initial=0))
         digest = xxhash.xxh64_intdigest
-        hashes = [digest(line[a:b], _SEED) for a, b in zip(starts, ends[shingle_words - 1 :])]
-    # A row of 64 bits per hash, added up in blocks to bound the memory of a long text.
-    packed = np.array(hashes, "<u8").view(np.uint8).reshape(-1, 8)
-    votes = sum(np.unpackbits(packed[i : i + 65536], axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
-                for i in range(0, len(packed), 65536))
-    return int(np.packbits(votes * 2 > len(hashes), bitorder="little").view("<i8")[0])
+        hashes = [digest(line[a : b - 1], _SEED) for a, b in zip(starts, starts[shingle_words:])]
+    # How often each byte value comes up at each of the eight places, then its bits.
+    octets = np.array(hashes, "<u8").view(np.uint8).reshape(-1, 8) + _PLACES
+    votes = np.bincount(octets.ravel(), minlength=8 * 256).reshape(8, 256) @ _BITS
+    return int(np.packbits(votes.ravel() * 2 > len(hashes), bitorder="little").view("<i8")[0])
 
 
 def fingerprint_of(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
