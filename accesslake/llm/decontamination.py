@@ -85,6 +85,9 @@ def build_index(items: list[tuple[int, str]], max_edits: float = MAX_EDITS) -> B
 def banded_edits(item: bytes, text: bytes, diagonal: int, width: int) -> tuple[int, int]:
     """(edits, end): the fewest edits between the item and any stretch of the text
     whose alignment stays on `width` diagonals from `diagonal`, and its end."""
+    exact = text.find(item, max(diagonal, 0), max(diagonal + width - 1 + len(item), 0))
+    if exact >= 0:
+        return 0, exact + len(item)
     far = len(item) + width
     padded = np.zeros(len(item) + width, np.int16)  # text from `diagonal` on; 0 outside it
     low, high = max(diagonal, 0), min(diagonal + len(padded), len(text))
@@ -109,7 +112,7 @@ def find_passages(text: str, index: BenchmarkIndex) -> list[tuple[int, int, int]
     slot = np.minimum(np.searchsorted(index.grams, grams[at]), len(index.grams) - 1)
     real = index.grams[slot] == grams[at]
     at, slot = at[real], slot[real]
-    if not len(at):
+    if len(at) < index.bounds.min():
         return []
     times = index.times[slot]
     nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
