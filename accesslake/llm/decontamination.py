@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Long q-grams seldom occur by chance but allow for fewer edits: MAX_EDITS, edits per
-# character, has to stay well below 1 / Q.
-Q = 12
-MAX_EDITS = 0.06
+# Longer q-grams seldom occur by chance but allow for fewer edits: MAX_EDITS, edits per
+# character, has to stay below 1 / Q.
+Q = 8
+MAX_EDITS = 0.1
 # Shorter items (after folding) are phrases that clean texts contain by chance.
 MIN_ITEM_CHARACTERS = 40
 # Benchmark text searched for in one pass; a larger benchmark takes more passes.
