@@ -189,4 +189,6 @@ def pack_documents(docs: DataFrame, end_id: int, capacity: int = CAPACITY, token
     NULL and empty texts are one piece with only the end id. Repeated rows are packed
     each on their own. Other columns are ignored.
     """
-    return pack_pieces(token_pieces(docs, end_id, capacity, tokenizer), capacity)
+    ensure_checkpoint_dir(docs.sparkSession)
+    # Ranking reads its input twice, so the texts are encoded before it.
+    return pack_pieces(token_pieces(docs, end_id, capacity, tokenizer).checkpoint(), capacity)
