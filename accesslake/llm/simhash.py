@@ -2,8 +2,8 @@
 
 A fingerprint is cut into 2 * distance + 1 segments arranged in a ring. If two
 fingerprints differ in at most `distance` bits, some segment starts a chain whose
-every prefix of l segments differs in at most l * distance / segments bits. The
-first `distance` segments of that chain are then equal, which gives an exact key
+every prefix of l segments differs in at most l * distance / segments bits. That is
+less than one bit for the first two segments, so they are equal and give an exact key
 to meet on; the longer prefixes prune candidates before the full bit count.
 """
 
@@ -80,7 +80,7 @@ def _near(a: Column, b: Column, start: Column, distance: int) -> Column:
     chains = F.lit(False)
     for i in range(n):
         within = [F.bit_count(differ.bitwiseAND(_mask([ring[(i + j) % n] for j in range(length)]))) <= length * distance // n
-                  for length in range(distance + 1, n)]
+                  for length in range(3, n)]
         chain = start == i
         for check in within:
             chain = chain & check
@@ -97,7 +97,7 @@ def near_links(fingerprints: DataFrame, distance: int = DISTANCE, pairwise: int
     n = len(ring)
     starts = F.array(*[
         F.struct(F.lit(i).alias("start"),
-                 F.col("fp").bitwiseAND(_mask([ring[(i + j) % n] for j in range(distance)])).alias("key"))
+                 F.col("fp").bitwiseAND(_mask([ring[(i + j) % n] for j in range(2)])).alias("key"))
         for i in range(n)])
     keyed = fingerprints.select("fp", F.inline(starts))
     sizes = keyed.groupBy("start", "key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
