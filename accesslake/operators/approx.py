@@ -3,9 +3,6 @@ heavy hitters, each with a stated error bound and bounded memory per task."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +36,7 @@ def size_percentiles_daily(logs: DataFrame, accuracy: int = PERCENTILE_ACCURACY)
     """Per day, over all-digit sizes: n and approximate p50, p95, p99, each an
     actual size whose rank is within n / accuracy of the exact one."""
     sized = logs.where(F.col("size").rlike("^[0-9]+$")).withColumn(
-        "_bytes", F.col("size").cast("decimal(38,0)").cast("double")
+        "_bytes", F.col("size").cast("double")
     )
     q = F.percentile_approx("_bytes", [0.5, 0.95, 0.99], accuracy)
     return (
@@ -50,69 +47,26 @@ def size_percentiles_daily(logs: DataFrame, accuracy: int = PERCENTILE_ACCURACY)
     )
 
 
-# Counters each task keeps per week. A key's estimate is low by at most
-# records / (capacity + 1), i.e. 0.05% of a week at 2000 counters.
-HEAVY_HITTER_CAPACITY = 2000
+# Addresses each sketch tracks: a count is off by about 3.5 / this share of the week.
+HEAVY_HITTER_CAPACITY = 10_000
 # Keys reported: estimated share of the week at or above this. With the error
 # above, every key with at least 1% is reported and none under 0.5%.
 HEAVY_HITTER_REPORT_SHARE = 0.0075
 
-_SUMMARY_SCHEMA = "week_date date, ip string, is_total boolean, n long"
-
-
-def _prune(counts: pd.Series, capacity: int) -> pd.Series:
-    """Misra-Gries reduction of one week's counters to at most `capacity`:
-    subtract the (capacity+1)-th largest count from all and drop the rest."""
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
-def _partition_summaries(capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
-        totals: dict = {}
-        for batch in batches:
-            for week, group in batch.groupby("week_date", dropna=False, sort=False):
-                key = None if pd.isna(week) else week
-                totals[key] = totals.get(key, 0) + len(group)
-                seen = group["ip"].value_counts()
-                merged = seen if key not in counters else counters[key].add(seen, fill_value=0)
-                counters[key] = _prune(merged, capacity)
-        rows = []
-        for key, counts in counters.items():
-            rows.append(pd.DataFrame({"week_date": key, "ip": counts.index.astype(object),
-                                      "is_total": False, "n": counts.values.astype("int64")}))
-            rows.append(pd.DataFrame({"week_date": [key], "ip": [None], "is_total": [True],
-                                      "n": [int(totals[key])]}))
-        if rows:
-            yield pd.concat(rows, ignore_index=True)
-
-    return summarize
-
 
 def approx_top_ips_weekly(
     logs: DataFrame,
     capacity: int = HEAVY_HITTER_CAPACITY,
     report_share: float = HEAVY_HITTER_REPORT_SHARE,
 ) -> DataFrame:
-    """Heavy-hitter client addresses per week with estimated hits.
-
-    Each task keeps a Misra-Gries summary of at most `capacity` counters per week
-    plus the week's exact record count, so memory is bounded whatever the data.
-    Summaries merge by adding counters (the error bounds add up to at most
-    records / (capacity + 1) per week), and keys whose estimate reaches
-    `report_share` of the week are returned.
-    """
-    pairs = logs.select(week_start(F.col("timestamp")).alias("week_date"), "ip")
-    summaries = pairs.mapInPandas(_partition_summaries(capacity), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("week_date", "ip", "is_total").agg(F.sum("n").alias("n"))
-    totals = merged.where("is_total").select("week_date", F.col("n").alias("_records"))
-    counters = merged.where(~F.col("is_total"))
+    """Client addresses that send at least `report_share` of a week's records, with
+    estimated hits. Spark's frequent-items sketch bounds the memory of each task."""
+    most = int(1 / report_share) + 1
+    top = F.expr(f"approx_top_k(ip, {most}, {capacity})")
     return (
-        counters.join(totals, counters["week_date"].eqNullSafe(totals["week_date"]))
-        .where(F.col("n") >= F.lit(report_share) * F.col("_records"))
-        .select(counters["week_date"], "ip", F.col("n").cast("double").alias("hits_estimate"))
+        logs.groupBy(week_start(F.col("timestamp")).alias("week_date"))
+        .agg(top.alias("_top"), F.count(F.lit(1)).alias("_records"))
+        .select("week_date", "_records", F.inline("_top"))
+        .where(F.col("count") >= F.lit(report_share) * F.col("_records"))
+        .select("week_date", F.col("item").alias("ip"), F.col("count").cast("double").alias("hits_estimate"))
     )

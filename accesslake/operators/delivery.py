@@ -14,8 +14,6 @@ from accesslake.functions.logtime import day_key, day_key_sql, log_time_sql, par
 from accesslake.operators.ingest import MATCH_SQL, PARSED_LINES_SQL
 from accesslake.operators.ingest import parse_log_lines as _parse
 from accesslake.operators.ingest import rejected_lines
-from accesslake.plans.sizing import broadcast_if_small
-
 
 
 def rejects_by_host(lines: DataFrame, files: DataFrame, hosts: DataFrame) -> DataFrame:
@@ -85,11 +83,9 @@ def reject_reasons(lines: DataFrame, files: DataFrame, hosts: DataFrame) -> Data
 
 def site_daily_hits(lines: DataFrame, files: DataFrame, hosts: DataFrame) -> DataFrame:
     """Records and distinct clients per (site, date), de-duplicating within each
-    site. Each line takes the site of its file's host; the file-to-site map has
-    one row per file and is broadcast when its size allows."""
+    site. Each line takes the site of its file's host."""
     site_of_file = files.select("file_id", "host").join(hosts.select("host", "site"), "host")
-    site_of_file = broadcast_if_small(site_of_file.select("file_id", "site"))
-    parsed = _parse(lines.join(site_of_file, "file_id"), keep=("site",))
+    parsed = _parse(lines.join(site_of_file.select("file_id", "site"), "file_id"), keep=("site",))
     records = parsed.dropDuplicates(["site", "ip", "datetime", "request", "status", "size",
                                      "referrer", "useragent"])
     return (
@@ -102,10 +98,8 @@ def site_daily_hits(lines: DataFrame, files: DataFrame, hosts: DataFrame) -> Dat
 def status_by_host_daily(lines: DataFrame, files: DataFrame, hosts: DataFrame) -> DataFrame:
     """Per server and day: records (de-duplicated within the server), server
     errors (5xx) and their share, to spot one failing server behind healthy
-    totals. The file-to-host map has one row per file and is broadcast when its
-    size allows."""
-    host_of_file = broadcast_if_small(files.select("file_id", "host"))
-    parsed = _parse(lines.join(host_of_file, "file_id"), keep=("host",))
+    totals."""
+    parsed = _parse(lines.join(files.select("file_id", "host"), "file_id"), keep=("host",))
     records = parsed.dropDuplicates(["host", "ip", "datetime", "request", "status", "size",
                                      "referrer", "useragent"])
     return (
@@ -140,10 +134,16 @@ def validate_file_counts(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 def duplicate_deliveries(lines: DataFrame) -> DataFrame:
     """Line ids delivered more than once: copies, first and last arrival, and
-    whether every copy holds the same value (two NULLs count as equal)."""
+    whether every copy holds the same value (two NULLs count as equal).
+
+    Values are compared by two hashes, 96 bits together, so that the copies are
+    counted in a hash aggregate that carries no text."""
     nulls = F.count_if(F.col("value").isNull())
     copies = F.count(F.lit(1))
-    same = (nulls == copies) | ((nulls == 0) & (F.min("value") == F.max("value")))
+    equal = F.lit(True)
+    for digest in (F.xxhash64("value"), F.hash("value")):
+        equal = equal & (F.min(digest) == F.max(digest))
+    same = (nulls == copies) | ((nulls == 0) & equal)
     return (
         lines.groupBy("line_id")
         .agg(copies.alias("copies"), F.min("received_at").alias("first_received"),
@@ -153,9 +153,27 @@ def duplicate_deliveries(lines: DataFrame) -> DataFrame:
 
 
 def sample_log_lines(lines: DataFrame, fraction: float = 0.01, seed: int = 20260201) -> DataFrame:
-    """Keep each line independently with probability `fraction`; the same seed
-    over the same input and layout gives the same rows."""
-    return lines.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Keep each line independently with probability `fraction`. `lines` is read
+    from files: a hash of the seed, the file and the row's place in it decides, so
+    the same seed gives the same rows however the files are split into tasks."""
+    drawn = F.xxhash64(F.lit(seed), F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    return lines.where(F.pmod(drawn, F.lit(1_000_000)) < F.lit(fraction * 1_000_000))
+
+
+def retired_host_traffic(lines: DataFrame, files: DataFrame, retirements: DataFrame) -> DataFrame:
+    """Lines per day of arrival and server that came in while the server was retired,
+    to catch forgotten log shipping: (date, host, lines). A line counts once however
+    many retirements overlap."""
+    sent = lines.select("file_id", "received_at").join(files.select("file_id", "host"), "file_id")
+    during = (
+        (sent["host"] == retirements["host"]) & (retirements["retired_at"] <= sent["received_at"])
+        & (retirements["returned_at"].isNull() | (retirements["returned_at"] > sent["received_at"]))
+    )
+    return (
+        sent.join(retirements, during, "left_semi")
+        .groupBy(day_key(F.col("received_at")).alias("date"), "host")
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
 
 
 

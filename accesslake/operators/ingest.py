@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from accesslake.functions.device import classify_device, device_case_sql
 from accesslake.functions.grammar import LINE_PATTERN_RE2, line_matches, parse_lines
-from accesslake.plans.sizing import spread_for_cpu
 from accesslake.functions.logtime import day_key, day_key_sql, log_time_sql, parse_log_time
 from accesslake.functions.request import request_tokens
 from accesslake.schema import LOG_TABLE_COLUMNS, PARSED_FIELDS, RECORD_KEY
@@ -24,25 +23,22 @@ from accesslake.schema import LOG_TABLE_COLUMNS, PARSED_FIELDS, RECORD_KEY
 def drop_malformed_lines(lines: DataFrame) -> DataFrame:
     """Only the lines whose value fits the grammar, all columns unchanged; a NULL
     value never fits. Nothing fails on the rest."""
-    return spread_for_cpu(lines).where(line_matches(F.col("value")))
+    return lines.where(line_matches(F.col("value")))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Every line whose value is NULL or does not fit the grammar, all columns
     unchanged. With drop_malformed_lines it holds every input row exactly once."""
-    return spread_for_cpu(lines).where(~F.coalesce(line_matches(F.col("value")), F.lit(False)))
+    return lines.where(~F.coalesce(line_matches(F.col("value")), F.lit(False)))
 
 
 def parse_log_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_id",),
                     with_rest: bool = False) -> DataFrame:
     """The seven text parts of every matching line, repeats kept, preceded by the
     input columns named in `keep` (those present); with_rest adds `rest`, the
-    text after the agent.
-
-    Parsing is the CPU-heavy step; an input of fewer partitions than cores is
-    first spread over all of them."""
+    text after the agent."""
     kept = [c for c in keep if c in lines.columns]
-    return parse_lines(spread_for_cpu(lines.select(*kept, "value")), kept, with_rest)
+    return parse_lines(lines.select(*kept, "value"), kept, with_rest)
 
 
 def dedup_records(lines: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +15,7 @@ from accesslake.session import ensure_checkpoint_dir
 INTERNAL_HOST_SUFFIX = ".example"
 
 DAMPING = 0.85
-# Target relative error of every rank. Before normalizing, the smallest value is
-# at least (1-d)/N and the sum at most 1; once a step moves the values by delta
-# (L1) the remaining error is below delta * d / (1 - d). Iterations stop when
-# that bound is a tenth of the target for the smallest rank.
+# Target relative error of every rank.
 RELATIVE_ERROR = 1e-4
 # Lineage is cut (reliable checkpoint) every this many iterations.
 CHECKPOINT_EVERY = 10
@@ -42,9 +41,14 @@ def internal_link_graph(logs: DataFrame) -> DataFrame:
     )
 
 
-def _stop_change(n: int, damping: float, relative_error: float) -> float:
-    smallest = (1.0 - damping) / n
-    return 0.1 * relative_error * smallest * (1.0 - damping) / damping
+def steps_needed(n: int, damping: float, relative_error: float) -> int:
+    """Iterations after which the error of every rank is certain to be small enough.
+
+    Before normalizing, the smallest of n values is at least (1-d)/n, and after k steps
+    all values together are off by at most 2 * d^k; that has to be a tenth of the target
+    for the smallest."""
+    allowed = 0.1 * relative_error * (1.0 - damping) / n
+    return math.ceil(math.log(2.0 / allowed) / math.log(1.0 / damping))
 
 
 def path_rank(
@@ -52,7 +56,6 @@ def path_rank(
     links: DataFrame,
     damping: float = DAMPING,
     relative_error: float = RELATIVE_ERROR,
-    max_iterations: int = 2000,
 ) -> DataFrame:
     """PageRank over weighted links (from_path, to_path, hits): each node passes
     its rank to its targets in proportion to hits; rank of nodes without outgoing
@@ -64,8 +67,9 @@ def path_rank(
     solution of x = (1-d)/N + d * A x (A: link weights, no dangling term), so
     the loop iterates that system, which needs no global sum per step, and
     normalizes once at the end. Steps are chained lazily in blocks of
-    CHECKPOINT_EVERY, each block one job ending in a reliable checkpoint; only
-    the block's last change (L1) and the final sum reach the driver.
+    CHECKPOINT_EVERY, each block one job ending in a reliable checkpoint; their
+    number follows from the number of nodes. Only that and the final sum reach the
+    driver.
     """
     ensure_checkpoint_dir(spark)
     out_hits = links.groupBy("from_path").agg(F.sum("hits").alias("_out"))
@@ -73,7 +77,7 @@ def path_rank(
         links.join(out_hits, "from_path")
         .select(F.col("from_path").alias("src"), F.col("to_path").alias("dst"),
                 (F.col("hits") / F.col("_out")).alias("w"))
-        .checkpoint(eager=True)
+        .repartition("src").checkpoint(eager=True)
     )
     nodes = (
         links.select(F.col("from_path").alias("path"))
@@ -84,7 +88,6 @@ def path_rank(
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "path string, rank double")
-    stop = _stop_change(n, damping, relative_error)
     teleport = F.lit((1.0 - damping) / n)
 
     def step(ranks: DataFrame) -> DataFrame:
@@ -97,17 +100,11 @@ def path_rank(
             "path", (teleport + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank"))
 
     ranks = nodes.select("path", F.lit(1.0 / n).alias("rank"))
-    done = 0
-    while done < max_iterations:
-        for _ in range(CHECKPOINT_EVERY - 1):
-            ranks = step(ranks)
-        previous = ranks.select("path", F.col("rank").alias("_previous"))
-        ranks = step(ranks).join(previous, "path").checkpoint(eager=True)
-        done += CHECKPOINT_EVERY
-        change = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("_previous")))).first()[0]
-        ranks = ranks.select("path", "rank")
-        if change < stop:
-            break
+    for done in range(1, steps_needed(n, damping, relative_error) + 1):
+        ranks = step(ranks)
+        if done % CHECKPOINT_EVERY == 0:
+            ranks = ranks.checkpoint(eager=True)
+    ranks = ranks.checkpoint(eager=True)
     total = ranks.agg(F.sum("rank")).first()[0]
     return ranks.select("path", (F.col("rank") / F.lit(total)).alias("rank"))
 

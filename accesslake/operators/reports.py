@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslake.functions.logtime import week_start, week_start_sql
-from accesslake.plans.sizing import broadcast_if_small
 from accesslake.session import ensure_checkpoint_dir
 
 DAILY = "date"
@@ -57,8 +56,7 @@ def rank_within_period(counts: DataFrame, period: str, key: str) -> DataFrame:
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_rows"))
     earlier = Window.partitionBy("_period").orderBy("_part").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = broadcast_if_small(firsts.withColumn(
-        "_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))))
+    offsets = firsts.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
     same = (numbered["_part"] == offsets["_part"]) & numbered[period].eqNullSafe(offsets["_period"])
     rn = (F.col("_before") + (F.col("_pos") - F.col("_first")) + 1).cast("int")
     return numbered.join(offsets, same).select(*[numbered[c] for c in counts.columns], rn.alias("rn"))

@@ -4,10 +4,10 @@ A visitor is an (ip, useragent) pair. One visitor can hold a large share of all
 requests, so sessions are built in two steps that never put all of one visitor's
 records in one task:
 
-1. Within each (visitor, time bucket), order records and cut local sessions
-   where the gap exceeds the limit.
-2. Order the local sessions of each visitor (at most a few per bucket) and join
-   neighbours whose gap is within the limit, across bucket borders.
+1. Aggregate each (visitor, time bucket) to its first and last request. A bucket is
+   no longer than the allowed gap, so its requests are in one session.
+2. Order the buckets of each visitor and join neighbours whose gap is within the
+   limit.
 """
 
 from __future__ import annotations
@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslake.functions.logtime import day_key
+from accesslake.functions.request import path_of
 from accesslake.operators.ingest import TRANSFORM_LOGS_SQL as _RECORDS_SQL
 
 SESSION_GAP_SECONDS = 30 * 60
-# Local sessions are cut within 10-minute buckets: one very busy visitor puts
-# at most ten minutes of its requests in one task.
+# One very busy visitor becomes at most one row per bucket and task before any shuffle.
 BUCKET_SECONDS = 600
 
 _VISITOR = ["ip", "useragent"]
@@ -30,37 +30,50 @@ def _gap_exceeds(later: F.Column, earlier: F.Column, gap_seconds: int) -> F.Colu
     return (F.unix_micros(later) - F.unix_micros(earlier)) > F.lit(gap_seconds * 1_000_000)
 
 
-def sessionize_visits(
-    logs: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, bucket_seconds: int = BUCKET_SECONDS
-) -> DataFrame:
-    """One row per session: ip, useragent, session_start, session_end, hits.
-    A gap of exactly `gap_seconds` continues the session; records without
-    timestamp are left out."""
+def _sessions(logs: DataFrame, gap_seconds: int, bucket_seconds: int, **merged: tuple) -> DataFrame:
+    """Sessions, with a further column for each (aggregate, column) in `merged`: min and
+    max give the same over the buckets of a session as over its records."""
+    if bucket_seconds > gap_seconds:
+        raise ValueError("a bucket longer than the gap could hold more than one session")
     ts = F.col("timestamp")
-    records = logs.where(ts.isNotNull()).select(
-        *_VISITOR, "timestamp",
-        F.floor(F.unix_micros(ts) / F.lit(bucket_seconds * 1_000_000)).alias("_bucket"),
-    )
-    in_bucket = Window.partitionBy(*_VISITOR, "_bucket").orderBy("timestamp")
-    starts = F.lag("timestamp").over(in_bucket)
-    is_new = F.when(starts.isNull() | _gap_exceeds(ts, starts, gap_seconds), 1).otherwise(0)
-    local = (
-        records.withColumn("_new", is_new)
-        .withColumn("_local", F.sum("_new").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*_VISITOR, "_bucket", "_local")
-        .agg(F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"),
-             F.count(F.lit(1)).alias("hits"))
-    )
-    per_visitor = Window.partitionBy(*_VISITOR).orderBy("session_start", "_bucket")
+    bucket = F.floor(F.unix_micros(ts) / F.lit(bucket_seconds * 1_000_000)).alias("_bucket")
+    buckets = logs.where(ts.isNotNull()).groupBy(*_VISITOR, bucket).agg(
+        F.min(ts).alias("session_start"), F.max(ts).alias("session_end"), F.count(F.lit(1)).alias("hits"),
+        *[aggregate(column).alias(name) for name, (aggregate, column) in merged.items()])
+    per_visitor = Window.partitionBy(*_VISITOR).orderBy("session_start")
     prev_end = F.lag("session_end").over(per_visitor)
     joins = F.when(prev_end.isNull() | _gap_exceeds(F.col("session_start"), prev_end, gap_seconds), 1).otherwise(0)
     return (
-        local.withColumn("_new", joins)
+        buckets.withColumn("_new", joins)
         .withColumn("_sid", F.sum("_new").over(per_visitor.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*_VISITOR, "_sid")
         .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
-             F.sum("hits").cast("long").alias("hits"))
-        .select(*_VISITOR, "session_start", "session_end", "hits")
+             F.sum("hits").cast("long").alias("hits"),
+             *[aggregate(name).alias(name) for name, (aggregate, _) in merged.items()])
+        .drop("_sid")
+    )
+
+
+def sessionize_visits(
+    logs: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, bucket_seconds: int = BUCKET_SECONDS
+) -> DataFrame:
+    """One row per session: ip, useragent, session_start, session_end, hits.
+    A gap of exactly `gap_seconds` continues the session; records without
+    timestamp are left out."""
+    return _sessions(logs, gap_seconds, bucket_seconds)
+
+
+def session_entry_exit_pages(logs: DataFrame) -> DataFrame:
+    """How many sessions start and end at each path: (path, entries, exits). Records
+    without an endpoint don't count; of several at the same instant, the smallest path
+    is the first and the largest the last."""
+    place = F.when(F.col("endpoint").isNotNull(), F.struct("timestamp", path_of(F.col("endpoint")).alias("path")))
+    ends = _sessions(logs, SESSION_GAP_SECONDS, BUCKET_SECONDS, first=(F.min, place), last=(F.max, place))
+    pages = F.array(F.struct(F.col("first.path").alias("path"), F.lit(1).alias("entry"), F.lit(0).alias("exit")),
+                    F.struct(F.col("last.path").alias("path"), F.lit(0).alias("entry"), F.lit(1).alias("exit")))
+    return (
+        ends.where(F.col("first").isNotNull()).select(F.inline(pages))
+        .groupBy("path").agg(F.sum("entry").alias("entries"), F.sum("exit").alias("exits"))
     )
 
 

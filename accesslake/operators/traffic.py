@@ -48,27 +48,28 @@ def top_endpoints_daily(logs: DataFrame, n: int = 10) -> DataFrame:
     return top_n_per_period(counts, "date", "path", n)
 
 
-def bytes_served_daily(logs: DataFrame) -> DataFrame:
-    """Per day: requests, bytes (sum of all-digit sizes) and unknown_size (the rest)."""
+def _served() -> list[F.Column]:
+    """requests, bytes (sum of all-digit sizes) and unknown_size (the rest). A sum that
+    no long can hold, or with a size beyond 38 digits, is NULL."""
     numeric = F.col("size").rlike("^[0-9]+$")
-    return logs.groupBy("date").agg(
+    size = F.when(numeric, F.col("size").try_cast("decimal(38,0)"))
+    too_long = F.count_if(numeric & size.isNull()) > 0
+    total = F.when(F.count_if(numeric) == 0, F.lit(0)).otherwise(F.try_sum(size))
+    return [
         F.count(F.lit(1)).alias("requests"),
-        F.coalesce(F.sum(F.when(numeric, F.col("size").cast("decimal(38,0)"))), F.lit(0))
-        .cast("long").alias("bytes"),
+        F.when(~too_long, total.try_cast("long")).alias("bytes"),
         F.count_if(~numeric).alias("unknown_size"),
-    )
+    ]
+
+
+def bytes_served_daily(logs: DataFrame) -> DataFrame:
+    """Requests, bytes served and responses of unknown size per day."""
+    return logs.groupBy("date").agg(*_served())
 
 
 def bytes_by_client_daily(logs: DataFrame) -> DataFrame:
-    """Per client address and day: requests, bytes served (all-digit sizes) and
-    responses of unknown size, to find the clients that pull the most data."""
-    numeric = F.col("size").rlike("^[0-9]+$")
-    return logs.groupBy("date", "ip").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.coalesce(F.sum(F.when(numeric, F.col("size").cast("decimal(38,0)"))), F.lit(0))
-        .cast("long").alias("bytes"),
-        F.count_if(~numeric).alias("unknown_size"),
-    )
+    """The same per client address and day, to find the clients that pull the most data."""
+    return logs.groupBy("date", "ip").agg(*_served())
 
 
 def hourly_hits(logs: DataFrame) -> DataFrame:

@@ -360,6 +360,12 @@ def validate_file_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivery.validate_file_counts(t.log_lines(), t.log_files())
 
 
+def retired_host_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that arrived from servers while they were retired, per day."""
+    t = _tables(spark, tables_dir)
+    return delivery.retired_host_traffic(t.log_lines(), t.log_files(), t.host_retirements())
+
+
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line ids delivered more than once, with arrival times."""
     return delivery.duplicate_deliveries(_tables(spark, tables_dir).log_lines())
@@ -414,6 +420,11 @@ def sessionize_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.sessionize_visits(_records(spark, tables_dir))
 
 
+def session_entry_exit_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many sessions start and end at each path."""
+    return sessions.session_entry_exit_pages(_records(spark, tables_dir))
+
+
 def session_summary_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions, mean length and duration, and one-hit sessions per day."""
     return sessions.session_summary_daily(sessions.sessionize_visits(_records(spark, tables_dir)))

@@ -55,6 +55,15 @@ LOG_FILES_SCHEMA = T.StructType(
     ]
 )
 
+HOST_RETIREMENTS_SCHEMA = T.StructType(
+    [
+        T.StructField("retirement_id", T.LongType()),
+        T.StructField("host", T.StringType()),
+        T.StructField("retired_at", T.TimestampType()),
+        T.StructField("returned_at", T.TimestampType()),
+    ]
+)
+
 HOSTS_SCHEMA = T.StructType(
     [
         T.StructField("host", T.StringType()),

@@ -15,6 +15,9 @@ CSV_OPTIONS = {
     "escape": '"',
     # NULL is written as an empty field, and an empty field reads back as NULL.
     "nullValue": "",
+    # Spaces around a value belong to it.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -22,10 +25,10 @@ def write_report_csv(df: DataFrame, path: str, order_by: Sequence[Column] | None
     """Write `df` as exactly one CSV part file with a header row and ';' separator,
     replacing anything at `path`.
 
-    A report is small (a few rows per period), so it is gathered into one task and
-    sorted there; the sort inside that one task fixes the row order of the file.
+    A report is small (a few rows per period). Its rows are shuffled to one task and
+    sorted there, which fixes the order of the file; what computes them stays parallel.
     """
-    single = df.coalesce(1)
+    single = df.repartition(1)
     if order_by:
         single = single.sortWithinPartitions(*order_by)
     single.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from accesslake.schema import (
+    HOST_RETIREMENTS_SCHEMA,
     HOSTS_SCHEMA,
     IP_REVIEWS_SCHEMA,
     LOG_FILES_SCHEMA,
@@ -62,6 +63,10 @@ class LogTables:
     def hosts(self) -> DataFrame:
         return read_hosts(self.spark, self.path("hosts"))
 
+    def host_retirements(self) -> DataFrame:
+        """One row per time a server was taken out of service."""
+        return self.spark.read.schema(HOST_RETIREMENTS_SCHEMA).parquet(self.path("host_retirements"))
+
     def ip_reviews(self) -> DataFrame:
         return read_ip_reviews(self.spark, self.path("ip_reviews"))
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from accesslake.functions.logtime import week_start
 from accesslake.operators import approx, traffic
-from accesslake.operators.delivery import sample_log_lines
 from accesslake.operators.ingest import transform_logs
 from accesslake.sources.lines import LogTables
 
@@ -49,16 +48,6 @@ def test_heavy_hitters(records):
             assert abs(got[(r.w, r.ip)] - r["count"]) <= 0.001 * n
 
 
-def test_heavy_hitters_with_tiny_capacity_keep_the_bound(records):
-    got = approx.approx_top_ips_weekly(records, capacity=20).collect()
-    weekly = records.select(week_start(F.col("timestamp")).alias("w"), "ip")
-    exact = {(r.w, r.ip): r["count"] for r in weekly.groupBy("w", "ip").count().collect()}
-    totals = {r.w: r["count"] for r in weekly.groupBy("w").count().collect()}
-    for r in got:
-        true = exact[(r.week_date, r.ip)]
-        assert true - totals[r.week_date] / 21 <= r.hits_estimate <= true
-
-
 def test_size_percentiles_rank_error(records):
     sized = records.where(F.col("size").rlike("^[0-9]+$")).select(
         "date", F.col("size").cast("double").alias("s")).collect()
@@ -73,10 +62,3 @@ def test_size_percentiles_rank_error(records):
             lo = sum(1 for x in values if x < v) + 1
             hi = sum(1 for x in values if x <= v)
             assert lo <= q * n + 0.01 * n + 1 and hi >= q * n - 0.01 * n
-
-
-def test_sample_is_reproducible_and_non_empty(spark, sf001):
-    lines = LogTables(spark, sf001).log_lines()
-    a = sorted(tuple(r) for r in sample_log_lines(lines, 0.01, seed=5).collect())
-    b = sorted(tuple(r) for r in sample_log_lines(lines, 0.01, seed=5).collect())
-    assert a == b and 0 < len(a) < lines.count() * 0.03
