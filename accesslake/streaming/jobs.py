@@ -115,7 +115,7 @@ def start_log_ingest(
 def read_stream_rejects(spark: SparkSession, rejects_path: str) -> DataFrame:
     """The rejects written by start_log_ingest from delivered lines; no rows if the
     stream had no rejects."""
-    return spark.read.schema(LOG_LINES_SCHEMA).parquet(rejects_path)
+    return spark.read.schema(LOG_LINES_SCHEMA).parquet(rejects_path).drop("batch_id")
 
 
 # --- Running counts per day and client address --------------------------------
