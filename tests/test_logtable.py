@@ -1,6 +1,7 @@
 """The partitioned log table: create, replace, upsert, backfill, compact, extract."""
 
 import glob
+import re
 import os
 import tempfile
 import uuid
@@ -117,7 +118,7 @@ def test_day_range_reads_only_its_days(spark, odd, staged):
     expected = LogTables(spark, odd).loaded_logs().where(F.col("date").between("20260201", "20260203"))
     assert rows_of(rows) == rows_of(expected)
     plan = rows._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan or "partitionFilters" in plan or "PartitionCount" in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*20260201", plan)
     assert len(glob.glob(f"{out}/part-*.csv")) == 1
 
 
