@@ -5,8 +5,9 @@ anywhere in the corpus, all its occurrences but the first are removed, overlappi
 ones as one stretch. Single lines that recur (a heading, a licence) stay, and so
 does the first place of every line: a line only goes where an earlier one equals it.
 
-A line ends at a newline or after MAX_LINE_WORDS words, so a long passage on a
-single line has windows too.
+A line ends at a newline, at the end of a phrase, or after MAX_LINE_WORDS words. So
+a passage inside a longer line has windows too, and the same ones wherever it stands:
+the first phrase end in it puts the lines of both places in step.
 """
 
 from __future__ import annotations
@@ -17,11 +18,13 @@ from pyspark.sql import functions as F
 from accesslake.session import ensure_checkpoint_dir
 
 WINDOW = 3
-MAX_LINE_WORDS = 16
+MIN_LINE_WORDS = 3
+MAX_LINE_WORDS = 12
 
-# A line with the white space after it; white space before the first word belongs to
+# Up to MIN_LINE_WORDS words, then further ones as long as no phrase ends. A line with the white space after it; white space before the first word belongs to
 # the first line, so the lines of a text joined together are the text.
-_LINE = rf"\s*+\S++(?:[^\S\n]++\S++){{0,{MAX_LINE_WORDS - 1}}}+\s*+"
+_LINE = (rf"\s*+\S++(?:[^\S\n]++\S++){{0,{MIN_LINE_WORDS - 1}}}+"
+         rf"(?:(?<![.,;:!?])[^\S\n]++\S++){{0,{MAX_LINE_WORDS - MIN_LINE_WORDS}}}+\s*+")
 
 
 def lines_of(text: Column) -> Column:
@@ -30,14 +33,15 @@ def lines_of(text: Column) -> Column:
 
 
 def _windows(docs: DataFrame) -> DataFrame:
-    """(w1, w2, place): each window's hash in two parts, and where it starts."""
+    """(w1, w2, doc_id, version, line): each window's hash in two parts, and where it
+    starts; version is a hash of the text."""
     hashes = F.transform(lines_of(F.col("text")), lambda line: F.xxhash64(F.btrim(line, F.lit(" \t\n\x0b\f\r"))))
     hashed = docs.select("doc_id", F.xxhash64("text").alias("version"), hashes.alias("h")).where(F.size("h") >= WINDOW)
     parts = F.transform(F.sequence(F.lit(0), F.size("h") - WINDOW), lambda i: F.struct(
         F.xxhash64(*[F.get("h", i + k) for k in range(WINDOW)]).alias("w1"),
         F.hash(*[F.get("h", i + k) for k in range(WINDOW)]).alias("w2")))
     return hashed.select("doc_id", "version", F.posexplode(parts).alias("line", "w")).select(
-        "w.w1", "w.w2", F.struct("doc_id", "version", "line").alias("place"))
+        "w.w1", "w.w2", "doc_id", "version", "line")
 
 
 def _without(lines: Column, starts: Column) -> Column:
@@ -58,9 +62,13 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     windows = _windows(docs)
-    repeated = (windows.groupBy("w1", "w2").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
-                .where("n > 1").drop("n").checkpoint())
-    cuts = (windows.join(repeated, ["w1", "w2"]).where(F.col("place") != F.col("first"))
+    # Most windows occur once. They are only counted, which hashing does without a sort;
+    # checkpoints between the joins let Spark split windows that are very frequent.
+    counted = windows.groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n").checkpoint()
+    repeated = windows.join(counted, ["w1", "w2"]).select(
+        "w1", "w2", F.struct("doc_id", "version", "line").alias("place")).checkpoint()
+    firsts = repeated.groupBy("w1", "w2").agg(F.min("place").alias("first")).checkpoint()
+    cuts = (repeated.join(firsts, ["w1", "w2"]).where(F.col("place") != F.col("first"))
             .groupBy(F.col("place.doc_id").alias("cut_id"), F.col("place.version").alias("cut_version"))
             .agg(F.sort_array(F.collect_set("place.line")).alias("starts")))
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("version"))

@@ -78,6 +78,16 @@ def test_long_passage_on_one_line_is_cut(spark):
     assert sorted(map(tuple, linededup.remove_repeated_lines(docs).collect())) == [(1, f"One.\n{passage}\nTwo."), (2, "  Three.\n\nFour.")]
 
 
+def test_passage_inside_longer_lines_is_cut_at_any_place(spark):
+    phrases = [" ".join(f"p{i}w{j}" for j in range(4 + i % 5)) + ".,;!"[i % 4] for i in range(10)]
+    texts = [" ".join([*(f"before{d}x{j}" for j in range(d)), *phrases, f"after{d}"]) for d in range(1, 20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = dict(map(tuple, linededup.remove_repeated_lines(docs).collect()))
+    assert got[0] == texts[0]
+    for i in range(1, 19):
+        assert not any(p in got[i] for p in phrases[2:]) and f"before{i + 1}x0" in got[i] and f"after{i + 1}" in got[i]
+
+
 def test_line_dedup_keeps_odd_rows(odd_docs, no_docs):
     got = linededup.remove_repeated_lines(odd_docs)
     assert got.columns == odd_docs.columns and got.count() == 11
