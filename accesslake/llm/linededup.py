@@ -15,11 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accesslake.session import ensure_checkpoint_dir
+from accesslake.session import ensure_checkpoint_dir, scratch_path
 
 WINDOW = 3
 MIN_LINE_WORDS = 3
-MAX_LINE_WORDS = 12
+MAX_LINE_WORDS = 16
 
 # Up to MIN_LINE_WORDS words, then further ones as long as no phrase ends. A line with the white space after it; white space before the first word belongs to
 # the first line, so the lines of a text joined together are the text.
@@ -62,12 +62,15 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     windows = _windows(docs)
-    # Most windows occur once. They are only counted, which hashing does without a sort;
-    # checkpoints between the joins let Spark split windows that are very frequent.
-    counted = windows.groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n").checkpoint()
-    repeated = windows.join(counted, ["w1", "w2"]).select(
-        "w1", "w2", F.struct("doc_id", "version", "line").alias("place")).checkpoint()
-    firsts = repeated.groupBy("w1", "w2").agg(F.min("place").alias("first")).checkpoint()
+    # Most windows occur once, and half of the hash is enough to leave nearly all of those
+    # out. Written tables between the joins let Spark split windows that are very frequent.
+    counted = windows.groupBy("w1").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("w1").checkpoint()
+    path = scratch_path(docs.sparkSession, "windows")
+    windows.join(counted, "w1").write.parquet(path)
+    repeated = docs.sparkSession.read.parquet(path).select(
+        "w1", "w2", F.struct("doc_id", "version", "line").alias("place"))
+    firsts = repeated.groupBy("w1", "w2").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where(
+        "n > 1").drop("n").checkpoint()
     cuts = (repeated.join(firsts, ["w1", "w2"]).where(F.col("place") != F.col("first"))
             .groupBy(F.col("place.doc_id").alias("cut_id"), F.col("place.version").alias("cut_version"))
             .agg(F.sort_array(F.collect_set("place.line")).alias("starts")))
