@@ -81,9 +81,11 @@ def response_seconds(rest: Column) -> Column:
     return F.when(text != "", text.cast("double"))
 
 
-def parse_lines(lines: DataFrame, keep: list[str], with_rest: bool = False) -> DataFrame:
+def parse_lines(lines: DataFrame, keep: list[str], with_rest: bool = False,
+                with_rejected: bool = False) -> DataFrame:
     """The kept columns and the seven parsed parts of every matching line, plus
-    `rest`, the text after the agent, when with_rest is set.
+    `rest`, the text after the agent, when with_rest is set. with_rejected also gives
+    every other line, with NULL parts.
 
     Each line yields an array of zero or one part-arrays, which is exploded, so
     non-matching lines vanish and the rewrite runs once per line: a plain filter
@@ -93,13 +95,14 @@ def parse_lines(lines: DataFrame, keep: list[str], with_rest: bool = False) -> D
     groups = len(PARSED_FIELDS) + (1 if with_rest else 0)
     names = PARSED_FIELDS + (["rest"] if with_rest else [])
     has_nul = F.instr(value, _NUL) > 0
+    explode = F.explode_outer if with_rejected else F.explode
     exact = F.array(*[F.regexp_extract(value, _WHOLE_LINE_PATTERN, i) for i in range(1, groups + 1)])
     slow = F.filter(F.array(exact), lambda _: line_matches(value))
     fast = F.transform(
         F.filter(F.array(rewrite_line(value, with_rest)), lambda r: r.startswith(_NUL)),
         lambda r: F.slice(F.split(r, _NUL, -1), 2, groups),
     )
-    parts = lines.select(*keep, F.explode(F.when(has_nul, slow).otherwise(fast)).alias("_parts"))
+    parts = lines.select(*keep, explode(F.when(has_nul, slow).otherwise(fast)).alias("_parts"))
     return parts.select(*keep, *[F.get(F.col("_parts"), i).alias(name)
                                  for i, name in enumerate(names)])
 

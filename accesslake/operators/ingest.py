@@ -10,7 +10,7 @@ rewrite-and-split, and de-duplication is one hash aggregate on the seven parts
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accesslake.functions.device import classify_device, device_case_sql
@@ -75,33 +75,28 @@ def transform_logs(lines: DataFrame) -> DataFrame:
 def data_quality_summary(lines: DataFrame) -> DataFrame:
     """Line and record counts at each stage of a load, in one row.
 
-    One regex pass: the parse feeds a per-record aggregate that also counts the
-    lines behind each record, giving parsed lines and records together; rejected
-    lines are the rest of the lines (a NULL line never parses). Line totals come
-    from a plain count. The two one-row aggregates are stacked and summed.
+    One scan and one regex pass: lines are counted per record before the totals are
+    taken. Rejected lines have no parts and form one group of their own.
     """
-    zero = F.lit(0).cast("long")
-    per_line = lines.agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("value").isNull()).alias("null_values"),
-    ).select("*", zero.alias("parsed"), zero.alias("records"), zero.alias("null_timestamp"),
-             zero.alias("dash_request"), zero.alias("dash_size"))
     per_record = (
-        parse_log_lines(lines, keep=())
-        .groupBy(*RECORD_KEY).agg(F.count(F.lit(1)).alias("_lines"))
-        .agg(
-            F.sum("_lines").cast("long").alias("parsed"),
-            F.count(F.lit(1)).alias("records"),
-            F.count_if(parse_log_time(F.col("datetime")).isNull()).alias("null_timestamp"),
-            F.count_if(F.col("request") == "-").alias("dash_request"),
-            F.count_if(F.col("size") == "-").alias("dash_size"),
-        )
-        .select(zero.alias("lines"), zero.alias("null_values"), "*")
+        parse_lines(lines.select(F.col("value").isNull().alias("_null"), "value"), ["_null"], with_rejected=True)
+        .groupBy(*RECORD_KEY).agg(F.count(F.lit(1)).alias("_lines"), F.count_if("_null").alias("_nulls"))
+    )
+    parsed = F.col("ip").isNotNull()
+
+    def total(count: Column) -> Column:
+        return F.coalesce(F.sum(count), F.lit(0)).cast("long")
+
+    return per_record.agg(
+        total(F.col("_lines")).alias("lines"),
+        total(F.col("_nulls")).alias("null_values"),
+        total(F.when(~parsed, F.col("_lines"))).alias("rejected"),
+        total(F.when(parsed, F.col("_lines"))).alias("parsed"),
+        F.count_if(parsed).alias("records"),
+        F.count_if(parsed & parse_log_time(F.col("datetime")).isNull()).alias("null_timestamp"),
+        F.count_if(F.col("request") == "-").alias("dash_request"),
+        F.count_if(F.col("size") == "-").alias("dash_size"),
     )
-    totals = per_line.unionByName(per_record).agg(*[F.sum(c).cast("long").alias(c) for c in per_line.columns])
-    return totals.select(
-        "lines", "null_values", (F.col("lines") - F.col("parsed")).alias("rejected"), "parsed",
-        "records", "null_timestamp", "dash_request", "dash_size")
 
 
 # --- Expected results as DuckDB SQL over the table `log_lines` -------------

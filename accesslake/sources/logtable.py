@@ -12,6 +12,7 @@ affected day partitions.
 from __future__ import annotations
 
 import contextlib
+import threading
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,9 +35,9 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 # formats keep their own partition metadata and need no recovery.
 FILE_FORMATS = ("parquet", "orc", "csv", "json", "text", "avro")
 
-# A day partition holds at most one row of per-day metadata, so a table's list of
-# days stays far below this; above it the metadata is joined without broadcast.
-MAX_BROADCAST_DAYS = 200_000
+# Spark takes the overwrite mode of a table insert from the session, so one insert at a
+# time sets it: a day replacement must never run in the mode of a full overwrite.
+_OVERWRITES = threading.Lock()
 
 
 class EmptyBatchError(RuntimeError):
@@ -97,7 +98,7 @@ def _insert(spark: SparkSession, df: DataFrame, table: str, dynamic: bool,
     out per file pass rebalance=False."""
     mode = "dynamic" if dynamic else "static"
     balanced = df.hint("rebalance", PARTITION_COLUMN) if rebalance else df
-    with _conf(spark, "spark.sql.sources.partitionOverwriteMode", mode):
+    with _OVERWRITES, _conf(spark, "spark.sql.sources.partitionOverwriteMode", mode):
         _table_order(spark, balanced, table).write.insertInto(table, overwrite=True)
     spark.catalog.refreshTable(table)
 
@@ -184,8 +185,8 @@ def device_backfill(spark: SparkSession, table: str) -> list[str | None]:
     return days
 
 
-def _partition_bytes(spark: SparkSession, location: str) -> DataFrame:
-    """Bytes of data files per day partition, from the file listing alone (the
+def _partition_files(spark: SparkSession, location: str) -> DataFrame:
+    """Number and bytes of data files per day partition, from the file listing alone (the
     binary-file source reads no content when only path and length are selected)."""
     files = (
         spark.read.format("binaryFile")
@@ -196,23 +197,25 @@ def _partition_bytes(spark: SparkSession, location: str) -> DataFrame:
     )
     folder = F.regexp_extract("path", f"/{PARTITION_COLUMN}=([^/]*)/[^/]*$", 1)
     day = F.when(folder == "__HIVE_DEFAULT_PARTITION__", F.lit(None)).otherwise(folder)
-    return files.groupBy(day.alias(PARTITION_COLUMN)).agg(F.sum("length").alias("bytes"))
+    return files.groupBy(day.alias(PARTITION_COLUMN)).agg(
+        F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"))
 
 
 def compact_log_table(
     spark: SparkSession, table: str, location: str, target_bytes: int = TARGET_FILE_BYTES
 ) -> None:
-    """Rewrite every day partition into at most one file per `target_bytes` of its
-    data, rows unchanged. Each day's rows are hashed into ceil(bytes / target)
+    """Rewrite the day partitions that have more than one file per `target_bytes` of
+    their data, rows unchanged; days that are compact keep their files. Each day's rows are hashed into ceil(bytes / target)
     buckets and each (day, bucket) goes to one writer task."""
     ensure_checkpoint_dir(spark)
-    sizes = _partition_bytes(spark, location).select(
-        F.col(PARTITION_COLUMN).alias("_day"),
-        F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_bytes))).cast("int").alias("_files"),
-    )
-    if sizes.count() <= MAX_BROADCAST_DAYS:
-        sizes = F.broadcast(sizes)
-    stored = scan_log_table(spark, table)
+    needed = F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_bytes))).cast("int")
+    sizes = _partition_files(spark, location).where(F.col("files") > needed).select(
+        F.col(PARTITION_COLUMN).alias("_day"), needed.alias("_files")).checkpoint()
+    # One row a day: bounded by the calendar, not by the data.
+    days = [r["_day"] for r in sizes.collect()]
+    if not days:
+        return
+    stored = scan_log_table(spark, table).where(_days_filter(days))
     with_target = stored.join(sizes, stored[PARTITION_COLUMN].eqNullSafe(sizes["_day"]), "left")
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in LOG_TABLE_COLUMNS]),
                     F.coalesce(F.col("_files"), F.lit(1)))

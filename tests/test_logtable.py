@@ -109,6 +109,13 @@ def test_compact_keeps_rows_and_reduces_files(spark, odd):
     assert before > 1
     for folder in glob.glob(f"{location}/date=*"):
         assert len(glob.glob(f"{folder}/*.parquet")) == 1
+    compact = set(glob.glob(f"{location}/date=*/*.parquet"))
+    extra = rows.where("date = '20260201'").limit(1)
+    extra.select(*spark.table(table).columns).write.insertInto(table)
+    logtable.compact_log_table(spark, table, location)
+    changed = compact ^ set(glob.glob(f"{location}/date=*/*.parquet"))
+    assert {re.search("date=([^/]*)", f)[1] for f in changed} == {"20260201"} and len(changed) == 2
+    assert logtable.scan_log_table(spark, table).count() == rows.count() + 1
 
 
 def test_day_range_reads_only_its_days(spark, odd, staged):
