@@ -12,6 +12,8 @@ import base64
 import functools
 import os
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import pyarrow as pa
 import tiktoken
@@ -66,9 +68,12 @@ def secret_spans(text: str, encoding: tiktoken.Encoding, min_efficiency: float =
     spans = [(m.start(), 0, m.end()) for m in _ASSIGNED.finditer(text) if len(m[2]) >= 6]
     spans += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    known = sorted(spans)
+    starts = sorted(a for a, _, _ in spans)
+    # The furthest end of the spans up to each start: a string overlaps one of them if the
+    # spans that start before its end reach beyond its start.
+    reach = [0, *accumulate((b for _, _, b in sorted(spans)), max)]
     for m in _UNBROKEN.finditer(text):
-        if not any(a < m.end() and m.start() < b for a, _, b in known) and is_random(m[0], encoding, min_efficiency):
+        if reach[bisect_left(starts, m.end())] <= m.start() and is_random(m[0], encoding, min_efficiency):
             spans.append((m.start(), 3, m.end()))
     return sorted(spans)
 
