@@ -5,9 +5,10 @@ anywhere in the corpus, all its occurrences but the first are removed, overlappi
 ones as one stretch. Single lines that recur (a heading, a licence) stay, and so
 does the first place of every line: a line only goes where an earlier one equals it.
 
-A line ends at a newline, at the end of a phrase, or after MAX_LINE_WORDS words. So
-a passage inside a longer line has windows too, and the same ones wherever it stands:
-the first phrase end in it puts the lines of both places in step.
+A line ends at a newline, at the end of a phrase, and where the words say so by their first
+letters or last digit. So a passage inside a longer line has windows too, and nearly always
+the same ones wherever it stands: a few words put the lines of both places in step, with or
+without punctuation. Only where no word ends a line does the number of words.
 """
 
 from __future__ import annotations
@@ -19,12 +20,25 @@ from accesslake.session import ensure_checkpoint_dir, scratch_path
 
 WINDOW = 3
 MIN_LINE_WORDS = 3
-MAX_LINE_WORDS = 16
-
-# Up to MIN_LINE_WORDS words, then further ones as long as no phrase ends. A line with the white space after it; white space before the first word belongs to
-# the first line, so the lines of a text joined together are the text.
+# Words before a line ends within a phrase.
+MIN_PART_WORDS = 4
+MAX_LINE_WORDS = 20
+
+# About half of the first characters of words: digits, then Latin, Greek, Cyrillic, Hebrew,
+# Arabic and Devanagari letters.
+_HALF = (r"0-4a-mA-M\u03b1-\u03bc\u0391-\u039c\u0430-\u043e\u0410-\u041e"
+         r"\u05d0-\u05db\u0627-\u0633\u0905-\u0928")
+# A word of that half before one of the other half begins a line.
+_BEGINS = rf"[{_HALF}]\S*+[^\S\n]++[^\s{_HALF}]"
+# A mark ends a phrase right after a letter or digit only: where every word ends in "!!", that
+# says nothing about phrases.
+_IN_PHRASE = r"(?<![\p{L}\p{N}][.,;:!?])"
+# MIN_LINE_WORDS words, then further ones as long as no phrase ends, and from MIN_PART_WORDS on as
+# long as no word ends the line. A line with the white space after it; white space before the
+# first word belongs to the first line, so the lines of a text joined together are the text.
 _LINE = (rf"\s*+\S++(?:[^\S\n]++\S++){{0,{MIN_LINE_WORDS - 1}}}+"
-         rf"(?:(?<![.,;:!?])[^\S\n]++\S++){{0,{MAX_LINE_WORDS - MIN_LINE_WORDS}}}+\s*+")
+         rf"(?:{_IN_PHRASE}[^\S\n]++\S++){{0,{MIN_PART_WORDS - MIN_LINE_WORDS}}}+"
+         rf"(?:{_IN_PHRASE}(?<![05])[^\S\n]++(?!{_BEGINS})\S++){{0,{MAX_LINE_WORDS - MIN_PART_WORDS}}}+\s*+")
 
 
 def lines_of(text: Column) -> Column:
@@ -36,7 +50,7 @@ def _windows(docs: DataFrame) -> DataFrame:
     """(w1, w2, doc_id, version, line): each window's hash in two parts, and where it
     starts; version is a hash of the text."""
     hashes = F.transform(lines_of(F.col("text")), lambda line: F.xxhash64(F.btrim(line, F.lit(" \t\n\x0b\f\r"))))
-    hashed = docs.select("doc_id", F.xxhash64("text").alias("version"), hashes.alias("h")).where(F.size("h") >= WINDOW)
+    hashed = docs.select("doc_id", F.hash("text").alias("version"), hashes.alias("h")).where(F.size("h") >= WINDOW)
     parts = F.transform(F.sequence(F.lit(0), F.size("h") - WINDOW), lambda i: F.struct(
         F.xxhash64(*[F.get("h", i + k) for k in range(WINDOW)]).alias("w1"),
         F.hash(*[F.get("h", i + k) for k in range(WINDOW)]).alias("w2")))
@@ -74,7 +88,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     cuts = (repeated.join(firsts, ["w1", "w2"]).where(F.col("place") != F.col("first"))
             .groupBy(F.col("place.doc_id").alias("cut_id"), F.col("place.version").alias("cut_version"))
             .agg(F.sort_array(F.collect_set("place.line")).alias("starts")))
-    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("version"))
+    rows = docs.select(F.struct("*").alias("row"), F.hash("text").alias("version"))
     same = F.col("row.doc_id").eqNullSafe(F.col("cut_id")) & (F.col("version") == F.col("cut_version"))
     joined = rows.join(cuts, same, "left").select("row", "starts", F.when(
         F.col("starts").isNotNull(), lines_of(F.col("row.text"))).alias("lines"))

@@ -88,6 +88,22 @@ def test_passage_inside_longer_lines_is_cut_at_any_place(spark):
         assert not any(p in got[i] for p in phrases[2:]) and f"before{i + 1}x0" in got[i] and f"after{i + 1}" in got[i]
 
 
+@pytest.mark.parametrize("ending", ["", "***", "!!"])
+def test_passage_without_phrase_ends_is_cut_at_any_place(spark, ending):
+    rng = random.Random(8)
+
+    def words(n):
+        return " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 9))) + ending for _ in range(n))
+
+    passages = [words(52) for _ in range(40)]
+    texts = [f"{words(rng.randint(1, 90))} {p} {words(rng.randint(1, 90))}" for p in passages * 2]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = dict(map(tuple, linededup.remove_repeated_lines(docs).collect()))
+    assert [got[i] for i in range(40)] == texts[:40]
+    removed = [len(texts[i].split()) - len(got[i].split()) for i in range(40, 80)]
+    assert min(removed) >= 12 and sum(removed) > 0.75 * 52 * 40 and max(removed) <= 52
+
+
 def test_line_dedup_keeps_odd_rows(odd_docs, no_docs):
     got = linededup.remove_repeated_lines(odd_docs)
     assert got.columns == odd_docs.columns and got.count() == 11
