@@ -37,6 +37,8 @@ _KNOWN = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-f
                     r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})")
 # Paths and names made of words, with a number here or there.
 _NAME = re.compile(r"(?:[A-Za-z]?[a-z]*|[A-Z]+|[0-9]{1,8})(?:[/_=+-]+(?:[A-Za-z]?[a-z]*|[A-Z]+|[0-9]{1,8}))*")
+# The alphabet written out, once or in both cases, is no key.
+_ALPHABET = 2 * "abcdefghijklmnopqrstuvwxyz"
 
 KINDS = ("assign", "access", "hex", "random")
 
@@ -53,11 +55,11 @@ def _encoding(path: str) -> tiktoken.Encoding:
 
 
 def is_random(string: str, encoding: tiktoken.Encoding, min_efficiency: float = MIN_EFFICIENCY) -> bool:
-    """Whether a string of letters and digits has few characters per token and is no
-    known identifier."""
-    if string.isalpha() or not re.search("[0-9]", string) or not re.search("[A-Za-z]", string):
+    """Whether a string with letters has few characters per token and is no known
+    identifier. Of letters alone, only the tokens tell a word from a key."""
+    if not re.search("[A-Za-z]", string) or _KNOWN.fullmatch(string):
         return False
-    if _KNOWN.fullmatch(string) or _NAME.fullmatch(string):
+    if string.lower() in _ALPHABET or not string.isalpha() and _NAME.fullmatch(string):
         return False
     return len(string) < min_efficiency * len(encoding.encode_ordinary(string))
 
