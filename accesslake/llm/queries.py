@@ -1,15 +1,15 @@
 """The operators applied to a folder of tables, each over its whole table.
 
-Every function takes (spark, folder), reads `<folder>/documents.parquet` or
-`pages.parquet`, and returns one row per document, page or piece."""
+Every function takes (spark, folder), reads tables such as `<folder>/documents.parquet`, and
+returns one row per document, page, piece or pair."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesslake.llm import (decontamination, language, linededup, packing, perplexity, quality, secrets, simhash,
-                            tokenfiles, urls)
+from accesslake.llm import (decontamination, hardnegatives, language, linededup, packing, perplexity, quality,
+                            resampling, secrets, simhash, tokenfiles, urls)
 from accesslake.session import ensure_checkpoint_dir, scratch_path
 
 _FILE_END_ID = 2
@@ -104,3 +104,22 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by URL_RULES."""
     return urls.judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def target_draw(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by their likeness to the benchmark texts."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector and its five best positives.
+
+    Components count in steps of 1/256; vectors with one that is NULL or not finite take no
+    part. Every seventh vector gets the next label, so that some labels are wrong, as they
+    are where negatives are mined in practice."""
+    rows = _table(spark, folder, "embeddings")
+    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    steps = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hardnegatives.hard_negatives(
+        rows.where(finite).select("vec_id", steps.alias("vector"), label.alias("label")), F.col("vec_id") % 50 == 0)
