@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesslake.llm import (decontamination, hardnegatives, language, linededup, packing, perplexity, quality,
-                            resampling, secrets, simhash, tokenfiles, urls)
+from accesslake.llm import (decontamination, hardnegatives, language, linededup, mixing, packing, perplexity,
+                            quality, resampling, secrets, simhash, tokenfiles, urls)
 from accesslake.session import ensure_checkpoint_dir, scratch_path
 
 _FILE_END_ID = 2
@@ -111,6 +111,14 @@ def target_draw(spark: SparkSession, folder: str) -> DataFrame:
     return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
 
 
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document by a language model; a seventh of them is held out."""
+    held_out = F.coalesce(_id_remainder(7) == 2, F.lit(False))
+    scored = mixing.score_texts(_table(spark, folder, "documents"), ~held_out)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score", "bits_per_byte")
+
+
 def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
     """Hard negatives for every fiftieth vector and its five best positives.
 
