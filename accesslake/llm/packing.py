@@ -134,10 +134,9 @@ def token_pieces(docs: DataFrame, end_id: int, capacity: int = CAPACITY, tokeniz
 
     @F.arrow_udf("array<struct<piece:int,start:long,length:long,ids_crc32:long>>")
     def cut(texts: pa.Array) -> pa.Array:
-        ids, starts = encoder(path).encode(texts)
         rows, ends = [], [0]
-        for a, b in zip(starts, starts[1:]):
-            one = np.append(ids[a:b], np.uint32(end_id))
+        for ids in encoder(path).documents(texts):
+            one = np.append(ids, np.uint32(end_id))
             for piece, start in enumerate(range(0, len(one), capacity)):
                 part = one[start : start + capacity]
                 rows.append((piece, start, len(part), zlib.crc32(part.astype("<u4").tobytes())))

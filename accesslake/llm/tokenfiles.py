@@ -153,9 +153,8 @@ def write_token_files(docs: DataFrame, folder: str, end_id: int, tokenizer: str
                 store, at = _open(f"{folder}/{name}")
                 store.create_dir(at.rpartition("/")[0], recursive=True)
                 writer = TokenFileWriter(store.open_output_stream(at), encode.size)
-            ids, starts = encode.encode(batch.column(1))
-            for doc_id, a, b in zip(batch.column(0).to_pylist(), starts, starts[1:]):
-                writer.add(doc_id, np.append(ids[a:b], np.uint32(end_id)))
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encode.documents(batch.column(1))):
+                writer.add(doc_id, np.append(ids, np.uint32(end_id)))
         if writer is not None:
             writer.close()
             yield pa.RecordBatch.from_pylist([{"part": part, "file": name, "docs": len(writer.doc_ids), "ids": writer.starts[-1]}])

@@ -5,15 +5,18 @@ from __future__ import annotations
 import functools
 import os
 import string
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from accesslake.llm.batches import text_parts
+
 TOKENIZER = "word_bpe_49k.json"
 # Words remembered by a worker; it starts anew beyond them.
-REMEMBERED = 700_000
+REMEMBERED = 300_000
 
 _PUNCTUATION = string.punctuation.replace("'", "")
 _PROBE = "The cat's  Mat,\n(a) b-c d.. Été! x1y\t'Tis"
@@ -94,6 +97,12 @@ class TextEncoder:
             self.words.clear()
         return self._by_word(texts)
 
+    def documents(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text in order, encoding a bounded part of the texts at a time."""
+        for part in text_parts(texts):
+            ids, starts = self.encode(part)
+            yield from (ids[a:b] for a, b in zip(starts, starts[1:]))
+
 
 @functools.cache
 def encoder(path: str) -> TextEncoder:

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from accesslake.llm import packing, tokenfiles, tokens
+from accesslake.llm import batches, packing, tokenfiles, tokens
 from accesslake.session import scratch_path
 
 
@@ -101,3 +101,13 @@ def test_packed_documents_fill_sequences_without_gaps(spark, odd_docs, no_docs):
         assert [o for o, _ in sorted(places)] == ends[:-1] and ends[-1] <= 64
     assert len({r["doc_id"] for r in rows}) == 8 and sum(r["piece"] == 0 for r in rows) == 11
     assert packing.pack_documents(no_docs, 0).count() == 0
+
+
+def test_documents_encoded_in_parts_equal_whole_batches(monkeypatch):
+    encoder = tokens.encoder(tokens.tokenizer_file())
+    texts = pa.array(["x", "two words", None, "", "long " * 100, "the end"] * 20)[1:-1]
+    ids, starts = encoder.encode(texts)
+    sizes = [len(part) for part in batches.text_parts(texts, 600)]
+    assert sum(sizes) == len(texts) and len(sizes) > 10
+    monkeypatch.setattr(tokens, "text_parts", lambda texts: batches.text_parts(texts, 600))
+    assert [one.tolist() for one in encoder.documents(texts)] == [ids[a:b].tolist() for a, b in zip(starts, starts[1:])]
