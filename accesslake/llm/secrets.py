@@ -35,8 +35,9 @@ _UNBROKEN = re.compile(rf"[A-Za-z0-9+/_=-]{{{MIN_RANDOM_CHARACTERS},}}")
 # Digests (MD5 to SHA-512, in hexadecimal) and UUIDs name things and open none.
 _KNOWN = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
                     r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})")
-# Paths and names made of words, with a number here or there.
-_NAME = re.compile(r"(?:[A-Za-z]?[a-z]*|[A-Z]+|[0-9]{1,8})(?:[/_=+-]+(?:[A-Za-z]?[a-z]*|[A-Z]+|[0-9]{1,8}))*")
+# Paths and names are made of words, with a number here or there, between these separators.
+_SEPARATORS = re.compile(r"[/_=+-]+")
+_WORD = re.compile(r"[A-Z]?[a-z]*|[A-Z]+|[0-9]{1,8}")
 # The alphabet written out, once or in both cases, is no key.
 _ALPHABET = 2 * "abcdefghijklmnopqrstuvwxyz"
 
@@ -54,12 +55,16 @@ def _encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def _is_name(string: str) -> bool:
+    return all(map(_WORD.fullmatch, _SEPARATORS.split(string)))
+
+
 def is_random(string: str, encoding: tiktoken.Encoding, min_efficiency: float = MIN_EFFICIENCY) -> bool:
     """Whether a string with letters has few characters per token and is no known
     identifier. Of letters alone, only the tokens tell a word from a key."""
     if not re.search("[A-Za-z]", string) or _KNOWN.fullmatch(string):
         return False
-    if string.lower() in _ALPHABET or not string.isalpha() and _NAME.fullmatch(string):
+    if string.lower() in _ALPHABET or not string.isalpha() and _is_name(string):
         return False
     return len(string) < min_efficiency * len(encoding.encode_ordinary(string))
 
@@ -96,5 +101,9 @@ def secrets_of(text: Column, path: str, min_efficiency: float = MIN_EFFICIENCY)
 
 
 def find_secrets(docs: DataFrame, path: str | None = None, min_efficiency: float = MIN_EFFICIENCY) -> DataFrame:
-    """(doc_id, secrets) for every row of (doc_id, text). Other columns are ignored."""
+    """(doc_id, secrets) for every row of (doc_id, text).
+
+    NULL and empty texts have an empty list; repeated rows each have their own. A string of
+    any length is one candidate, judged as a whole. Other columns are ignored.
+    """
     return docs.select("doc_id", secrets_of(F.col("text"), path or vocabulary_file(), min_efficiency).alias("secrets"))
