@@ -26,19 +26,23 @@ MAX_LINE_WORDS = 20
 
 # About half of the first characters of words: digits, then Latin, Greek, Cyrillic, Hebrew,
 # Arabic and Devanagari letters.
-_HALF = (r"0-4a-mA-M\u03b1-\u03bc\u0391-\u039c\u0430-\u043e\u0410-\u041e"
-         r"\u05d0-\u05db\u0627-\u0633\u0905-\u0928")
-# A word of that half before one of the other half begins a line.
-_BEGINS = rf"[{_HALF}]\S*+[^\S\n]++[^\s{_HALF}]"
+_HALF_ASCII = "0-4a-mA-M"
+_HALF_OTHER = (r"\u03b1-\u03bc\u0391-\u039c\u0430-\u043e\u0410-\u041e"
+               r"\u05d0-\u05db\u0627-\u0633\u0905-\u0928")
+# What is in the other half, ASCII spelled out because Java tests such a class much faster.
+_NOT_HALF = rf"(?:[\x00-\x08\x0e-\x1f!-/5-@N-`n-\x7f]|[^\x00-\x7f{_HALF_OTHER}])"
+_BLANKS = r"[ \t\x0B\f\r]++"
+# A word of the one half before one of the other begins a line.
+_BEGINS = rf"[{_HALF_ASCII}{_HALF_OTHER}]\S*+{_BLANKS}{_NOT_HALF}"
 # A mark ends a phrase right after a letter or digit only: where every word ends in "!!", that
 # says nothing about phrases.
-_IN_PHRASE = r"(?<![\p{L}\p{N}][.,;:!?])"
+_IN_PHRASE = r"(?<![.,;:!?](?<=[\p{L}\p{N}].))"
 # MIN_LINE_WORDS words, then further ones as long as no phrase ends, and from MIN_PART_WORDS on as
 # long as no word ends the line. A line with the white space after it; white space before the
 # first word belongs to the first line, so the lines of a text joined together are the text.
-_LINE = (rf"\s*+\S++(?:[^\S\n]++\S++){{0,{MIN_LINE_WORDS - 1}}}+"
-         rf"(?:{_IN_PHRASE}[^\S\n]++\S++){{0,{MIN_PART_WORDS - MIN_LINE_WORDS}}}+"
-         rf"(?:{_IN_PHRASE}(?<![05])[^\S\n]++(?!{_BEGINS})\S++){{0,{MAX_LINE_WORDS - MIN_PART_WORDS}}}+\s*+")
+_LINE = (rf"\s*+\S++(?:{_BLANKS}\S++){{0,{MIN_LINE_WORDS - 1}}}+"
+         rf"(?:{_IN_PHRASE}{_BLANKS}\S++){{0,{MIN_PART_WORDS - MIN_LINE_WORDS}}}+"
+         rf"(?:{_IN_PHRASE}(?<![05]){_BLANKS}(?!{_BEGINS})\S++){{0,{MAX_LINE_WORDS - MIN_PART_WORDS}}}+\s*+")
 
 
 def lines_of(text: Column) -> Column:
@@ -47,13 +51,13 @@ def lines_of(text: Column) -> Column:
 
 
 def _windows(docs: DataFrame) -> DataFrame:
-    """(w1, w2, doc_id, version, line): each window's hash in two parts, and where it
-    starts; version is a hash of the text."""
+    """(w1, w2, doc_id, version, line): each window's hash in parts of 64 and 16 bits, and
+    where it starts; version is a hash of the text."""
     hashes = F.transform(lines_of(F.col("text")), lambda line: F.xxhash64(F.btrim(line, F.lit(" \t\n\x0b\f\r"))))
     hashed = docs.select("doc_id", F.hash("text").alias("version"), hashes.alias("h")).where(F.size("h") >= WINDOW)
     parts = F.transform(F.sequence(F.lit(0), F.size("h") - WINDOW), lambda i: F.struct(
         F.xxhash64(*[F.get("h", i + k) for k in range(WINDOW)]).alias("w1"),
-        F.hash(*[F.get("h", i + k) for k in range(WINDOW)]).alias("w2")))
+        F.shiftright(F.hash(*[F.get("h", i + k) for k in range(WINDOW)]), 16).cast("short").alias("w2")))
     return hashed.select("doc_id", "version", F.posexplode(parts).alias("line", "w")).select(
         "w.w1", "w.w2", "doc_id", "version", "line")
 
@@ -72,7 +76,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     The first occurrence is the one with the smallest doc_id, then the smallest hash
     of the text, then the earliest in the text. Whole rows that are repeated are the
     same occurrence and end up equal. NULL, empty and shorter texts are unchanged; a
-    text that is repeated throughout becomes empty.
+    text that is repeated throughout becomes empty. The table of repeated windows
+    stays in the shared scratch folder, since the result is computed from it.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     windows = _windows(docs)
@@ -80,7 +85,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     # out. Written tables between the joins let Spark split windows that are very frequent.
     counted = windows.groupBy("w1").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("w1").checkpoint()
     path = scratch_path(docs.sparkSession, "windows")
-    windows.join(counted, "w1").write.parquet(path)
+    windows.join(counted, "w1").write.parquet(path, compression="zstd")
     repeated = docs.sparkSession.read.parquet(path).select(
         "w1", "w2", F.struct("doc_id", "version", "line").alias("place"))
     firsts = repeated.groupBy("w1", "w2").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where(
