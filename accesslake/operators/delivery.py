@@ -6,7 +6,7 @@ register and the host list, so the large line table is never joined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslake.functions.grammar import WHITESPACE_CLASS, line_matches
@@ -41,6 +41,31 @@ def rejects_by_host(lines: DataFrame, files: DataFrame, hosts: DataFrame) -> Dat
     )
 
 
+GAP_MINUTES = 60
+_ARRIVAL_SLICE_SECONDS = 600
+
+
+def log_delivery_gaps(lines: DataFrame, files: DataFrame, hosts: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """Periods of more than `gap_minutes` in which no line arrived from a server: (host,
+    gap_start, gap_end), within the time between the first and last arrival of all lines.
+
+    Arrivals are reduced to the first and last of each file in ten minutes, so windows see
+    a few rows per server and hour. A server without any line has one gap, the whole time.
+    """
+    if gap_minutes * 60 < _ARRIVAL_SLICE_SECONDS:
+        raise ValueError("a shorter gap could lie between two arrivals of one slice")
+    arrivals = lines.groupBy("file_id", F.floor(F.unix_seconds("received_at") / _ARRIVAL_SLICE_SECONDS).alias("slice")).agg(
+        F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+    ends = arrivals.agg(F.min("first").alias("start"), F.max("last").alias("end")).first()
+    start, end = (F.lit(t).cast("timestamp") for t in ends)
+    edges = hosts.select("host", F.explode(F.array(start, end)).alias("first")).select("host", "first", F.col("first").alias("last"))
+    of_host = (arrivals.join(files.select("file_id", "host"), "file_id").groupBy("host", "slice")
+               .agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("slice").join(hosts.select("host"), "host", "left_semi"))
+    before = F.lag("last").over(Window.partitionBy("host").orderBy("first", "last"))
+    return (of_host.union(edges).select("host", before.alias("gap_start"), F.col("first").alias("gap_end"))
+            .where(F.unix_micros("gap_end") - F.unix_micros("gap_start") > gap_minutes * 60_000_000).distinct())
+
+
 # Why a line fails the grammar, checked in this order. Each pattern describes
 # the line start that identifies the reason; the first that applies is given.
 _T = "[^" + WHITESPACE_CLASS + "]++"
@@ -226,3 +251,15 @@ FROM (SELECT DISTINCT f.host, p.ip, p.datetime, p.request, p.status, p.size, p.r
       FROM ({PARSED_LINES_SQL}) AS p JOIN log_files AS f ON p.file_id = f.file_id) AS r
 GROUP BY ALL
 """
+
+LOG_DELIVERY_GAPS_SQL = f"""
+WITH span AS (SELECT unnest([min(received_at), max(received_at)]) AS received_at FROM log_lines),
+arrivals AS (
+  SELECT host, l.received_at FROM log_lines AS l JOIN log_files USING (file_id)
+  UNION ALL SELECT host, received_at FROM hosts CROSS JOIN span),
+neighbours AS (
+  SELECT host, lag(received_at) OVER (PARTITION BY host ORDER BY received_at) AS gap_start, received_at AS gap_end
+  FROM arrivals WHERE host IN (SELECT host FROM hosts))
+SELECT DISTINCT host, gap_start, gap_end FROM neighbours
+WHERE epoch_us(gap_end) - epoch_us(gap_start) > {GAP_MINUTES * 60_000_000}
+"""

@@ -3,21 +3,26 @@
     lines -> drop_malformed_lines -> parse_log_lines -> dedup_records -> enrich
                      \\-> rejected_lines (kept for inspection)
 
-Everything is built-in Spark expressions: the grammar is one regex filter plus one
+Everything but the second reading of rejects is built-in Spark expressions: the grammar is one regex filter plus one
 rewrite-and-split, and de-duplication is one hash aggregate on the seven parts
 (partially aggregated before the shuffle, so repeated deliveries collapse early).
 """
 
 from __future__ import annotations
 
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accesslake.functions.device import classify_device, device_case_sql
 from accesslake.functions.grammar import LINE_PATTERN_RE2, line_matches, parse_lines
 from accesslake.functions.logtime import day_key, day_key_sql, log_time_sql, parse_log_time
+from accesslake.functions.record import record_digest
 from accesslake.functions.request import request_tokens
 from accesslake.schema import LOG_TABLE_COLUMNS, PARSED_FIELDS, RECORD_KEY
+from accesslake.session import ensure_checkpoint_dir
 
 
 def drop_malformed_lines(lines: DataFrame) -> DataFrame:
@@ -72,6 +77,35 @@ def transform_logs(lines: DataFrame) -> DataFrame:
     return enrich(dedup_records(lines))
 
 
+# The grammar of lines after white space and a name:port token, with escaped quotes in the
+# last two parts; read by Python's `re`, because Java's matcher calls itself for every escaped
+# quote and would run out of stack on a long line.
+_LOOSE_LINE = re.compile(
+    r'''\s*(?:\S+:\d+ )??(\S+) \S+ \S+ \[(.*?)\] "(.*?)" ([0-9]{3}) (\S+) "((?:\\"|[^"])*)" "((?:\\"|[^"])*)"''')
+
+
+def recover_rejected_lines(lines: DataFrame, rejects_path: str) -> DataFrame:
+    """Log records of rejected lines that fail only for a virtual-host prefix, white space
+    in front, or escaped quotes, as transform_logs gives them; records that it already
+    yields for `lines` are left out, so the two can be appended.
+
+    Lines that still don't fit are written to `rejects_path`, all columns unchanged."""
+    ensure_checkpoint_dir(lines.sparkSession)
+    kind = pa.struct([(name, pa.string()) for name in PARSED_FIELDS])
+
+    @F.arrow_udf(", ".join(f"{name} string" for name in PARSED_FIELDS))
+    def parts_of(values: pa.Array) -> pa.Array:
+        found = (_LOOSE_LINE.match(value or "") for value in values.to_pylist())
+        return pa.array([match and dict(zip(PARSED_FIELDS, match.groups())) for match in found], kind)
+
+    # Few lines are rejected, so those read anew are kept for the two uses.
+    read = rejected_lines(lines).select(F.struct("*").alias("line"), parts_of("value").alias("parts")).checkpoint()
+    read.where(F.col("parts").isNull()).select("line.*").write.parquet(rejects_path)
+    recovered = read.where(F.col("parts").isNotNull()).select("parts.*").dropDuplicates(RECORD_KEY)
+    known = parse_log_lines(lines, keep=()).select(record_digest().alias("_key"))
+    return enrich(recovered.withColumn("_key", record_digest()).join(known, "_key", "left_anti"))
+
+
 def data_quality_summary(lines: DataFrame) -> DataFrame:
     """Line and record counts at each stage of a load, in one row.
 

@@ -32,14 +32,15 @@ def _gap_exceeds(later: F.Column, earlier: F.Column, gap_seconds: int) -> F.Colu
 
 def _sessions(logs: DataFrame, gap_seconds: int, bucket_seconds: int, **merged: tuple) -> DataFrame:
     """Sessions, with a further column for each (aggregate, column) in `merged`: min and
-    max give the same over the buckets of a session as over its records."""
+    max give the same over the buckets of a session as over its records. Other aggregates
+    need a third item, which merges the buckets' values of the named column."""
     if bucket_seconds > gap_seconds:
         raise ValueError("a bucket longer than the gap could hold more than one session")
     ts = F.col("timestamp")
     bucket = F.floor(F.unix_micros(ts) / F.lit(bucket_seconds * 1_000_000)).alias("_bucket")
     buckets = logs.where(ts.isNotNull()).groupBy(*_VISITOR, bucket).agg(
         F.min(ts).alias("session_start"), F.max(ts).alias("session_end"), F.count(F.lit(1)).alias("hits"),
-        *[aggregate(column).alias(name) for name, (aggregate, column) in merged.items()])
+        *[aggregate(column).alias(name) for name, (aggregate, column, *_) in merged.items()])
     per_visitor = Window.partitionBy(*_VISITOR).orderBy("session_start")
     prev_end = F.lag("session_end").over(per_visitor)
     joins = F.when(prev_end.isNull() | _gap_exceeds(F.col("session_start"), prev_end, gap_seconds), 1).otherwise(0)
@@ -49,7 +50,7 @@ def _sessions(logs: DataFrame, gap_seconds: int, bucket_seconds: int, **merged:
         .groupBy(*_VISITOR, "_sid")
         .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
              F.sum("hits").cast("long").alias("hits"),
-             *[aggregate(name).alias(name) for name, (aggregate, _) in merged.items()])
+             *[(merge[0] if merge else aggregate)(name).alias(name) for name, (aggregate, _, *merge) in merged.items()])
         .drop("_sid")
     )
 
@@ -77,6 +78,40 @@ def session_entry_exit_pages(logs: DataFrame) -> DataFrame:
     )
 
 
+PURCHASE_STEPS = ("/products/", "/api/v2/cart", "/checkout")
+
+
+def purchase_funnel(logs: DataFrame, prefixes: tuple[str, ...] = PURCHASE_STEPS) -> DataFrame:
+    """How many sessions reach each step: (step, prefix, sessions), one row per prefix.
+
+    A session reaches a step if it requests paths with the prefixes up to it in this
+    order, each at the instant of the one before or later. No prefix starts with another.
+
+    The state of a stretch of time is a list: from each step reached before it, the step
+    reached after it. Such lists are short and merge in order of time, so not even the
+    session of a crawler has its requests gathered.
+    """
+    endpoint = F.col("endpoint")
+    step = F.coalesce(*[F.when(endpoint.startswith(prefix), i) for i, prefix in enumerate(prefixes, 1)])
+    event = F.when(step.isNotNull(), F.struct("timestamp", step.alias("step")))
+
+    def reach(column: F.Column) -> F.Column:
+        events = F.sort_array(F.collect_set(column))
+        return F.array(*[
+            F.aggregate(events, F.lit(i), lambda at, e: F.when(e["step"] == at + 1, at + 1).otherwise(at))
+            for i in range(len(prefixes) + 1)])
+
+    def merge(name: str) -> F.Column:
+        stretches = F.sort_array(F.collect_list(F.struct("session_start", name)))
+        return F.aggregate(stretches, F.lit(0), lambda at, s: F.get(s[name], at))
+
+    reached = _sessions(logs, SESSION_GAP_SECONDS, BUCKET_SECONDS, reached=(reach, event, merge))
+    counts = reached.agg(*[F.count_if(F.col("reached") >= i).alias(f"s{i}") for i in range(1, len(prefixes) + 1)])
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("step"), F.lit(prefix).alias("prefix"), F.col(f"s{i}").alias("sessions"))
+        for i, prefix in enumerate(prefixes, 1)])))
+
+
 def session_summary_daily(sessions: DataFrame) -> DataFrame:
     """Per UTC day of session start: sessions, mean hits, mean duration in
     seconds, and one-hit sessions."""

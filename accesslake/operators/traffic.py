@@ -269,6 +269,28 @@ def log_table_day_counts(logs: DataFrame) -> DataFrame:
     )
 
 
+def site_search_terms(logs: DataFrame, path: str = "/search", parameter: str = "q") -> DataFrame:
+    """Search terms with their hits and distinct clients: (term, hits, distinct_ips).
+
+    The term is the first `parameter` of a request for `path`, with '+' and percent-encoded
+    bytes decoded, spaces around it removed, in lower case. If the bytes aren't UTF-8, the
+    term counts as written. Requests without a term, or with an empty one, are left out.
+    """
+    query = F.substring(F.col("endpoint"), len(path) + 2, 1 << 30)
+    given = F.get(F.filter(F.split(query, "&", -1), lambda part: part.startswith(f"{parameter}=")), 0)
+    raw = F.substring(given, len(parameter) + 2, 1 << 30)
+    # Encoded bytes as their two digits, and the text between them as the digits of its own.
+    pieces = F.regexp_extract_all(raw, F.lit("%[0-9A-Fa-f]{2}|[^%]+|%"), F.lit(0))
+    digits = F.transform(pieces, lambda piece: F.when(
+        piece.rlike("^%.."), F.substring(piece, 2, 2)).otherwise(F.hex(F.encode(F.translate(piece, "+", " "), "UTF-8"))))
+    decoded = F.try_validate_utf8(F.unhex(F.array_join(digits, "")).cast("string"))
+    term = F.lower(F.trim(F.coalesce(decoded, raw)))
+    return (
+        logs.where(F.col("endpoint").startswith(f"{path}?")).select("ip", term.alias("term")).where(F.col("term") != "")
+        .groupBy("term").agg(F.count(F.lit(1)).alias("hits"), F.count_distinct("ip").alias("distinct_ips"))
+    )
+
+
 # --- Expected results as DuckDB SQL over `log_lines` ------------------------
 
 _LOGS = f"WITH logs AS ({TRANSFORM_LOGS_SQL})"

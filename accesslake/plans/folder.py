@@ -354,6 +354,32 @@ def site_daily_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivery.site_daily_hits(t.log_lines(), t.log_files(), t.hosts())
 
 
+def log_delivery_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods of over an hour without any line from a server."""
+    t = _tables(spark, tables_dir)
+    return delivery.log_delivery_gaps(t.log_lines(), t.log_files(), t.hosts())
+
+
+def recover_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records recovered from rejected lines; what still doesn't fit goes to a new folder."""
+    return ingest.recover_rejected_lines(_tables(spark, tables_dir).log_lines(), scratch_path(spark, "rejects"))
+
+
+def client_peak_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most hits of each client within any 60 seconds."""
+    return clients.client_peak_rate(_records(spark, tables_dir))
+
+
+def purchase_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions that get from a product page to the cart and to checkout."""
+    return sessions.purchase_funnel(_records(spark, tables_dir))
+
+
+def site_search_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What visitors search for on the sites."""
+    return traffic.site_search_terms(_records(spark, tables_dir))
+
+
 def validate_file_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered lines of each file against its declared count."""
     t = _tables(spark, tables_dir)

@@ -18,6 +18,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from accesslake.functions.address import shortened_address
 from accesslake.functions.device import classify_device
 from accesslake.functions.record import record_digest
 from accesslake.schema import (
@@ -185,6 +186,19 @@ def device_backfill(spark: SparkSession, table: str) -> list[str | None]:
     return days
 
 
+def mask_old_addresses(spark: SparkSession, table: str, first_full_day: str) -> list[str | None]:
+    """Shorten the client addresses of all days before `first_full_day` (yyyyMMdd) and of
+    the NULL day, rewriting only the day partitions that still hold a full one. Returns
+    those days, so a second run returns none. No row is merged or dropped."""
+    ensure_checkpoint_dir(spark)
+    old = scan_log_table(spark, table).where(F.col(PARTITION_COLUMN).isNull() | (F.col(PARTITION_COLUMN) < first_full_day))
+    days = _distinct_days(old.where(~F.col("ip").eqNullSafe(shortened_address(F.col("ip")))))
+    if days:
+        masked = old.where(_days_filter(days)).withColumn("ip", shortened_address(F.col("ip"))).checkpoint(eager=True)
+        _insert(spark, masked, table, dynamic=True)
+    return days
+
+
 def _partition_files(spark: SparkSession, location: str) -> DataFrame:
     """Number and bytes of data files per day partition, from the file listing alone (the
     binary-file source reads no content when only path and length are selected)."""
