@@ -135,15 +135,13 @@ def scan_log_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stored(spark, tables_dir)
 
 
-# The notebook-style question asked of the table by default.
+# The question asked of the table by default: which sections of the sites (the first part of
+# the path) answer with server errors most.
 DEFAULT_LOGS_SQL = """
-WITH hits AS (
-  SELECT date, ip, count(*) AS hits FROM logs GROUP BY date, ip
-), ranked AS (
-  SELECT date, ip, hits, row_number() OVER (PARTITION BY date ORDER BY hits DESC, ip) AS rn
-  FROM hits
-)
-SELECT date, ip, hits FROM ranked WHERE rn <= 5
+SELECT split_part(split_part(endpoint, '?', 1), '/', 2) AS section,
+       count(*) AS hits,
+       avg(CASE WHEN status LIKE '5%' THEN 1e0 ELSE 0e0 END) AS error_share
+FROM logs WHERE endpoint IS NOT NULL GROUP BY 1
 """
 
 
@@ -504,7 +502,7 @@ FROM (SELECT DISTINCT datetime, {log_time_sql('datetime')} AS ts
 """
 
 SCAN_LOG_TABLE_SQL = "SELECT * FROM loaded_logs"
-SQL_OVER_LOGS_SQL = reports.TOP5_IPS_DAILY_SQL
+SQL_OVER_LOGS_SQL = DEFAULT_LOGS_SQL.replace("FROM logs", "FROM loaded_logs")
 WRITE_REPORT_CSV_SQL = f"""
 SELECT "date", ip, CAST(hits AS VARCHAR) AS hits FROM ({reports.TOP5_IPS_DAILY_SQL}) AS t
 """

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from accesslake.operators.ingest import transform_logs
-from accesslake.schema import LOG_TABLE_COLUMNS
+from accesslake.schema import LOG_TABLE_COLUMNS, LOG_TABLE_SCHEMA
 from accesslake.sources import logtable
 from accesslake.sources.lines import LogTables
 from tests.support import rows_of
@@ -85,6 +85,19 @@ def test_merge_upserts_and_is_idempotent(spark, odd, staged):
     assert keys.where("count > 1").count() == 0
 
 
+def test_merge_replaces_equal_keys_and_keeps_the_rest(spark):
+    def row(day, ip, request, device, agent="agent"):
+        return (day, None, f"{day} time", ip, "-", request, "GET", "/", None, "1", "200", agent, device)
+
+    stored = [row("20260201", "a", "GET /1", "old"), row("20260201", "b", "GET /1", "old"), row("20260202", "a", "GET /1", "old"), row(None, "a", "-", "old")]
+    new = [row("20260201", "a", "GET /1", "new"), row("20260201", "a", "GET /1", "new", "other"), row("20260203", "c", "GET /1", "new"), row(None, "a", "-", "new")]
+    table, location = f"logs_{uuid.uuid4().hex[:8]}", tempfile.mkdtemp(prefix="merge-", dir="/tmp") + "/t"
+    logtable.create_log_table(spark, table, location)
+    logtable.overwrite_log_table(spark, spark.createDataFrame(stored, LOG_TABLE_SCHEMA), table, location)
+    logtable.merge_into_log_table(spark, spark.createDataFrame(new, LOG_TABLE_SCHEMA), table)
+    assert rows_of(logtable.scan_log_table(spark, table)) == rows_of(spark.createDataFrame(stored[1:3] + new, LOG_TABLE_SCHEMA))
+
+
 def test_backfill_relabels_only_device(spark, odd, staged):
     from accesslake.functions.device import classify_device
 
