@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from accesslake.session import ensure_checkpoint_dir
+
 # Longer q-grams seldom occur by chance but allow for fewer edits: MAX_EDITS, edits per
 # character, has to stay below 1 / Q.
 Q = 8
@@ -24,7 +26,7 @@ MAX_EDITS = 0.1
 # Shorter items (after folding) are phrases that clean texts contain by chance.
 MIN_ITEM_CHARACTERS = 40
 # Benchmark text searched for in one pass; a larger benchmark takes more passes.
-BLOCK_CHARACTERS = 20_000_000
+BLOCK_CHARACTERS = 5_000_000
 
 _SPACED = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 _SKETCH_BITS = 20
@@ -178,7 +180,14 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, max_edits: float =
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, max_edits: float = MAX_EDITS,
                       block_characters: int = BLOCK_CHARACTERS) -> DataFrame:
-    """The rows of `docs` that hold no benchmark item, all columns unchanged."""
-    for index in _indexes(benchmark, max_edits, block_characters):
+    """The rows of `docs` that hold no benchmark item, all columns unchanged.
+
+    NULL and empty texts stay, and repeated rows stay or go together. Where the benchmark
+    takes several blocks, the remaining rows are written between them, so that workers hold
+    one block at a time."""
+    for i, index in enumerate(_indexes(benchmark, max_edits, block_characters)):
+        if i:
+            ensure_checkpoint_dir(docs.sparkSession)
+            docs = docs.checkpoint()
         docs = docs.where(F.size(_passages_udf(docs, index)(docs["text"])) == 0)
     return docs

@@ -26,7 +26,6 @@ TRAINING_DOCUMENTS = 3000
 UNDETERMINED = "und"
 
 _WORD_START = "▁"
-_LONGEST_PIECE = 9
 # Longer runs of letters are cut, so that the product of probabilities stays above 0.
 _LETTERS = regex.compile(r"\p{L}{1,32}")
 _UNKNOWN_LETTER = 1e-7
@@ -47,11 +46,13 @@ def _letters(words: list[str]) -> np.ndarray:
 
 @dataclass
 class PieceModel:
-    """hashes: of the pieces, sorted; probabilities[i, j]: of piece i in languages[j]."""
+    """hashes: of the pieces, sorted; probabilities[i, j]: of piece i in languages[j];
+    longest: letters of the longest piece."""
 
     languages: list[str]
     hashes: np.ndarray
     probabilities: np.ndarray
+    longest: int
     known: dict[str, int] = field(default_factory=dict)
     scores: list[np.ndarray] = field(default_factory=list)
 
@@ -63,7 +64,7 @@ class PieceModel:
         forward[0] = 1.0
         for start in range(length):
             code = np.zeros(n, np.uint64)
-            for end in range(start + 1, min(start + _LONGEST_PIECE, length) + 1):
+            for end in range(start + 1, min(start + self.longest, length) + 1):
                 code = code * _BASE + letters[:, end - 1]
                 at = np.minimum(np.searchsorted(self.hashes, code), len(self.hashes) - 1)
                 piece = self.hashes[at] == code
@@ -133,11 +134,11 @@ def train(docs: DataFrame, path: str, documents: int = TRAINING_DOCUMENTS) -> Pi
     totals[counted["piece"].to_numpy(), column] = counted["n"].to_numpy()
 
     pieces = {processor.id_to_piece(i): i for i in range(len(totals))}
-    usable = {p: i for p, i in pieces.items() if len(p) <= _LONGEST_PIECE and regex.fullmatch(rf"{_WORD_START}?\p{{L}}*", p) and p}
+    usable = {p: i for p, i in pieces.items() if regex.fullmatch(rf"{_WORD_START}?\p{{L}}*", p) and p}
     kept = totals[list(usable.values())] + _SMOOTHING
     hashes = np.array([_hash(p) for p in usable], np.uint64)
     order = np.argsort(hashes)
-    return PieceModel(languages, hashes[order], (kept / kept.sum(axis=0))[order])
+    return PieceModel(languages, hashes[order], (kept / kept.sum(axis=0))[order], max(map(len, usable)))
 
 
 def _hash(piece: str) -> int:

@@ -13,9 +13,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rules that a broadcast trie may hold, about 500 MB in each Python worker. Longer
-# lists are applied in blocks.
-MAX_RULES = 1_000_000
+from accesslake.session import ensure_checkpoint_dir
+
+# Rules that a broadcast trie may hold, about 100 MB in each Python worker. Longer
+# lists are applied in blocks, one after the other.
+MAX_RULES = 200_000
+
+
+# A rule that fits, the longest being the greatest.
+_MATCH = "struct<size:struct<host:int,path:int>,rule:string,verdict:string>"
 
 
 @dataclass(frozen=True)
@@ -91,7 +97,7 @@ def _longest_rule(pages: DataFrame, rules: list[Rule]):
     shared = pages.sparkSession.sparkContext.broadcast(RuleTrie(rules))
     kind = pa.struct([("size", pa.struct([("host", pa.int32()), ("path", pa.int32())])), ("rule", pa.string()), ("verdict", pa.string())])
 
-    @F.arrow_udf("struct<size:struct<host:int,path:int>,rule:string,verdict:string>")
+    @F.arrow_udf(_MATCH)
     def match(hosts: pa.Array, paths: pa.Array) -> pa.Array:
         found = map(shared.value.longest, hosts.to_pylist(), paths.to_pylist())
         return pa.array([r and {"size": {"host": len(r.host), "path": len(r.path)}, "rule": r.name, "verdict": r.verdict}
@@ -109,7 +115,13 @@ def judge_urls(pages: DataFrame, rules: list[Rule], default: str = "allow", max_
     """
     spark = pages.sparkSession
     judged = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    matches = [_longest_rule(pages, rules[i : i + max_rules])("host", "path") for i in range(0, len(rules), max_rules)]
-    best = F.array_max(F.array_compact(F.array(*matches))) if matches else F.lit(None).cast("struct<rule:string,verdict:string>")
-    return judged.withColumn("best", best).select(
+    judged = judged.withColumn("best", F.lit(None).cast(_MATCH))
+    for i in range(0, len(rules), max_rules):
+        if i:
+            # What the blocks before found is written, so that workers hold one block at a time.
+            ensure_checkpoint_dir(spark)
+            judged = judged.checkpoint()
+        match = _longest_rule(pages, rules[i : i + max_rules])("host", "path")
+        judged = judged.withColumn("best", F.greatest("best", match))
+    return judged.select(
         "page_id", "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
