@@ -56,11 +56,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `<sf_dir>/documents.parquet`."""
+def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+    """Apply all stages to `<sf_dir>/documents.parquet`; returns the places of the pieces.
+
+    Every stage's result stays below `out`, by default a new folder below
+    spark.checkpoint.dir. The texts that the pieces were cut from are in
+    `<out>/4-benchmark-decontamination`: a piece is `length` of its text's token ids from
+    `start` on, and goes to `offset` in its sequence."""
+    out = out or scratch_path(spark, "corpus")
     docs = _table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        out = scratch_path(spark, "corpus")
-        stage(spark, docs, sf_dir).write.parquet(out)
-        docs = spark.read.parquet(out)
+    for number, (name, stage) in enumerate(STAGES, 1):
+        path = f"{out}/{number}-{name.replace(' ', '-')}"
+        stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
