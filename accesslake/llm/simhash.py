@@ -3,8 +3,10 @@
 A fingerprint is cut into 2 * distance + 1 segments arranged in a ring. If two
 fingerprints differ in at most `distance` bits, some segment starts a chain whose
 every prefix of l segments differs in at most l * distance / segments bits. That is
-less than one bit for the first two segments, so they are equal and give an exact key
-to meet on; the longer prefixes prune candidates before the full bit count.
+less than one bit for the first two segments, so fingerprints that share no such pair
+of segments with another are left out. The others meet on the chain of all segments but
+the last: one side lists every difference that the budgets allow. Such a key leaves only
+one segment open, so it is never shared by more fingerprints than that segment has values.
 """
 
 from __future__ import annotations
@@ -22,10 +24,6 @@ from accesslake.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 3
 DISTANCE = 2
-# Fingerprints that share a key are compared in pairs up to this many; more are
-# linked through their common one-bit variants, whose number grows with the
-# fingerprints and not with their pairs. Both find the same groups.
-PAIRWISE = 50
 
 _SEED = 42
 _PLACES = np.arange(8) * 256
@@ -67,65 +65,51 @@ def _segments(distance: int) -> list[tuple[int, int]]:
     return [(a, b - a) for a, b in zip(edges, edges[1:])]
 
 
-def _mask(segments: list[tuple[int, int]]) -> Column:
-    value = sum(((1 << width) - 1) << first for first, width in segments)
-    return F.lit(value - (1 << 64) if value >> 63 else value)
+def _signed(bits: int) -> int:
+    return bits - (1 << 64) if bits >> 63 else bits
 
 
-def _near(a: Column, b: Column, start: Column, distance: int) -> Column:
-    """Whether the chain from `start` keeps within its budgets, then all bits do."""
+def _mask(segments: list[tuple[int, int]]) -> Column:
+    return F.lit(_signed(sum(((1 << width) - 1) << first for first, width in segments)))
+
+
+def _allowed_differences(chain: list[tuple[int, int]], distance: int) -> list[int]:
+    """Every bit pattern in which two fingerprints may differ along `chain`, each of its
+    prefixes within its share of the distance."""
+    segments = 2 * distance + 1
+    patterns = [0]
+    for length, (first, width) in enumerate(chain, 1):
+        budget = length * distance // segments
+        flips = [0]
+        for bit in range(first, first + width):
+            flips += [f | 1 << bit for f in flips if f.bit_count() < budget]
+        patterns = [p | f for p in patterns for f in flips if p.bit_count() + f.bit_count() <= budget]
+    return patterns
+
+
+def near_links(fingerprints: DataFrame, distance: int = DISTANCE) -> DataFrame:
+    """Edges (a, b), a < b, between all pairs of the different fingerprints (column fp)
+    at most `distance` bits apart; a pair can come up more than once."""
     ring = _segments(distance)
     n = len(ring)
-    differ = a.bitwiseXOR(b)
-    chains = F.lit(False)
-    for i in range(n):
-        within = [F.bit_count(differ.bitwiseAND(_mask([ring[(i + j) % n] for j in range(length)]))) <= length * distance // n
-                  for length in range(3, n)]
-        chain = start == i
-        for check in within:
-            chain = chain & check
-        chains = chains | chain
-    return chains & (F.bit_count(differ) <= distance)
-
-
-def near_links(fingerprints: DataFrame, distance: int = DISTANCE, pairwise: int = PAIRWISE) -> DataFrame:
-    """Edges (a, b) that connect the same groups as all pairs of the different
-    fingerprints (column fp) at most `distance` bits apart."""
     if distance == 0:
         return fingerprints.select(F.col("fp").alias("a"), F.col("fp").alias("b")).where("a <> b")
-    ring = _segments(distance)
-    n = len(ring)
-    starts = F.array(*[
-        F.struct(F.lit(i).alias("start"),
-                 F.col("fp").bitwiseAND(_mask([ring[(i + j) % n] for j in range(2)])).alias("key"))
+
+    def keys(length: int) -> list[Column]:
+        return [F.col("fp").bitwiseAND(_mask([ring[(i + j) % n] for j in range(length)])) for i in range(n)]
+
+    starts = fingerprints.select("fp", F.posexplode(F.array(*keys(2))).alias("start", "pair"))
+    shared = starts.groupBy("start", "pair").agg(F.count(F.lit(1)).alias("size")).where("size > 1").drop("size")
+    chained = starts.join(shared, ["start", "pair"]).select(
+        "fp", "start", F.get(F.array(*keys(n - 1)), F.col("start")).alias("chain")).checkpoint()
+
+    differences = F.array(*[
+        F.array(*[F.lit(_signed(p)) for p in _allowed_differences([ring[(i + j) % n] for j in range(n - 1)], distance)])
         for i in range(n)])
-    keyed = fingerprints.select("fp", F.inline(starts))
-    sizes = keyed.groupBy("start", "key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    shared = keyed.join(sizes, ["start", "key"]).checkpoint()
-
-    few = shared.where(F.col("size") <= pairwise)
-    left, right = few.select("start", "key", F.col("fp").alias("a")), few.select("start", "key", F.col("fp").alias("b"))
-    pairs = left.join(right, ["start", "key"]).where("a < b").where(
-        _near(F.col("a"), F.col("b"), F.col("start"), distance)).select("a", "b")
-
-    return pairs.union(_variant_links(shared.where(F.col("size") > pairwise).select("fp").distinct(), distance))
-
-
-def _variant_links(fingerprints: DataFrame, distance: int) -> DataFrame:
-    """Two fingerprints at most 2 * r bits apart meet in a variant r bits from both.
-    Each is linked to the smallest that shares a variant; all of those are within
-    2 * r bits. For an odd distance the last bit is flipped on one side only."""
-    reach = distance // 2
-    flips = [F.lit(0)] + [F.lit((1 << i) - (1 << 64) if i == 63 else 1 << i) for i in range(64)]
-    variants = fingerprints.select("fp", F.col("fp").alias("variant"))
-    for _ in range(reach):
-        variants = variants.select("fp", F.explode(F.array(*[F.col("variant").bitwiseXOR(f) for f in flips])).alias("variant"))
-    if distance % 2:
-        mine = variants.select(F.col("fp").alias("a"), F.explode(F.array(*[F.col("variant").bitwiseXOR(f) for f in flips])).alias("variant"))
-        least = variants.groupBy("variant").agg(F.min("fp").alias("b"))
-        return mine.join(least, "variant").where("a <> b").select("a", "b")
-    least = variants.groupBy("variant").agg(F.min("fp").alias("least"))
-    return variants.join(least, "variant").where("fp <> least").select(F.col("fp").alias("a"), F.col("least").alias("b"))
+    listed = chained.select(F.col("fp").alias("a"), "start", "chain", F.explode(F.get(differences, F.col("start"))).alias("differ"))
+    probes = listed.select("a", "start", F.col("chain").bitwiseXOR(F.col("differ")).alias("chain"))
+    return probes.join(chained.withColumnRenamed("fp", "b"), ["start", "chain"]).where(
+        (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)).select("a", "b")
 
 
 def _grouped(docs: DataFrame, shingle_words: int, distance: int) -> DataFrame:

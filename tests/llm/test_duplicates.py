@@ -26,21 +26,21 @@ def test_components_of_chains_and_stars(spark):
     assert len(found) == len({r["node"] for r in found})
 
 
-@pytest.mark.parametrize("distance, pairwise", [(2, 50), (2, 1), (1, 1), (3, 50), (3, 1), (0, 50)])
-def test_links_connect_what_all_pairs_connect(spark, distance, pairwise):
+@pytest.mark.parametrize("distance", [0, 1, 2, 3])
+def test_links_are_all_near_pairs(spark, distance):
     rng = random.Random(distance)
-    prints = set()
+    crowded = rng.getrandbits(64)
+    values = {crowded} | {crowded ^ 1 << i ^ 1 << j for i in range(64) for j in range(0, 64, 9)}
     for _ in range(30):
         value = rng.getrandbits(64)
         for _ in range(8):
-            prints.add(value - (1 << 64) if value >> 63 else value)
+            values.add(value)
             for bit in rng.sample(range(64), rng.randint(1, 4)):
                 value ^= 1 << bit
-    prints = sorted(prints)
-    near = [(a, b) for i, a in enumerate(prints) for b in prints[:i] if ((a ^ b) & (2**64 - 1)).bit_count() <= distance]
-    links = simhash.near_links(spark.createDataFrame([(p,) for p in prints], "fp long"), distance, pairwise).collect()
-    assert all(((a ^ b) & (2**64 - 1)).bit_count() <= distance for a, b in links)
-    assert groups_of(links, prints) == groups_of(near, prints)
+    prints = sorted(v - (1 << 64) if v >> 63 else v for v in values)
+    near = {(a, b) for i, b in enumerate(prints) for a in prints[:i] if ((a ^ b) & (2**64 - 1)).bit_count() <= distance}
+    links = simhash.near_links(spark.createDataFrame([(p,) for p in prints], "fp long"), distance).collect()
+    assert {tuple(link) for link in links} == near
 
 
 def test_one_row_of_each_group_stays(spark, odd_docs, no_docs):
