@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from accesslake.functions.device import classify_device, device_case_sql
 from accesslake.functions.grammar import WHITESPACE_CLASS, line_matches
 from accesslake.functions.logtime import day_key, day_key_sql, log_time_sql, parse_log_time
 from accesslake.operators.ingest import MATCH_SQL, PARSED_LINES_SQL
 from accesslake.operators.ingest import parse_log_lines as _parse
 from accesslake.operators.ingest import rejected_lines
+from accesslake.session import ensure_checkpoint_dir
 
 
 def rejects_by_host(lines: DataFrame, files: DataFrame, hosts: DataFrame) -> DataFrame:
@@ -106,20 +108,78 @@ def reject_reasons(lines: DataFrame, files: DataFrame, hosts: DataFrame) -> Data
     )
 
 
+def _site_records(lines: DataFrame, files: DataFrame, hosts: DataFrame) -> DataFrame:
+    """(site and the seven parsed parts) of each record, de-duplicated within each site.
+    Each line takes the site of its file's host; lines of unknown files are left out."""
+    site_of_file = files.select("file_id", "host").join(hosts.select("host", "site"), "host")
+    parsed = _parse(lines.join(site_of_file.select("file_id", "site"), "file_id"), keep=("site",))
+    return parsed.dropDuplicates(["site", "ip", "datetime", "request", "status", "size", "referrer", "useragent"])
+
+
 def site_daily_hits(lines: DataFrame, files: DataFrame, hosts: DataFrame) -> DataFrame:
     """Records and distinct clients per (site, date), de-duplicating within each
     site. Each line takes the site of its file's host."""
-    site_of_file = files.select("file_id", "host").join(hosts.select("host", "site"), "host")
-    parsed = _parse(lines.join(site_of_file.select("file_id", "site"), "file_id"), keep=("site",))
-    records = parsed.dropDuplicates(["site", "ip", "datetime", "request", "status", "size",
-                                     "referrer", "useragent"])
     return (
-        records.withColumn("date", day_key(parse_log_time(F.col("datetime"))))
+        _site_records(lines, files, hosts).withColumn("date", day_key(parse_log_time(F.col("datetime"))))
         .groupBy("site", "date")
         .agg(F.count(F.lit(1)).alias("records"), F.count_distinct("ip").alias("distinct_ips"))
     )
 
 
+def traffic_cube(lines: DataFrame, files: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Records and distinct clients for every combination of day, site and device, with
+    all subtotals: (summed_over, date, site, device, hits, distinct_ips).
+
+    summed_over tells a subtotal from a value that is NULL: 4 if the row covers all days,
+    plus 2 for all sites, plus 1 for all devices. Records are counted per client first, so
+    the eight groupings multiply those few rows and not the records.
+    """
+    per_client = (
+        _site_records(lines, files, hosts)
+        .groupBy(day_key(parse_log_time(F.col("datetime"))).alias("date"), "site", classify_device("useragent").alias("device"), "ip")
+        .agg(F.count(F.lit(1)).alias("hits"))
+    )
+    return per_client.cube("date", "site", "device").agg(
+        F.grouping_id().cast("int").alias("summed_over"), F.sum("hits").alias("hits"), F.count_distinct("ip").alias("distinct_ips"),
+    ).select("summed_over", "date", "site", "device", "hits", "distinct_ips")
+
+
+INCIDENT_SLOT_SECONDS = 600
+INCIDENT_ERROR_PERCENT = 5
+INCIDENT_ERRORS = 2
+
+
+def error_incidents(lines: DataFrame, files: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Periods of raised server errors: (site, started, ended, hits, errors, affected_ips).
+
+    A site's time is cut into slots of ten minutes. A slot fails if at least 5% of its
+    records have a 5xx status; successive failing slots are one incident, listed from two
+    errors on. Records are counted per slot and client first. Windows see one row for each
+    failing slot, whose number is bounded by the calendar.
+    """
+    ensure_checkpoint_dir(lines.sparkSession)
+    at = F.unix_seconds(parse_log_time(F.col("datetime")))
+    cells = (
+        _site_records(lines, files, hosts).where(at.isNotNull())
+        .groupBy("site", F.floor(at / INCIDENT_SLOT_SECONDS).alias("slot"), "ip")
+        .agg(F.count(F.lit(1)).alias("hits"), F.count_if(F.col("status").startswith("5")).alias("errors"))
+        .checkpoint()
+    )
+    failing = cells.groupBy("site", "slot").agg(F.sum("hits").alias("hits"), F.sum("errors").alias("errors")).where(
+        F.col("errors") * 100 >= F.col("hits") * INCIDENT_ERROR_PERCENT)
+    # The slot less its place among the failing ones stays the same while slots are successive.
+    place = F.row_number().over(Window.partitionBy("site").orderBy("slot"))
+    incidents = failing.select("site", "slot", (F.col("slot") - place).alias("incident"))
+    return (
+        cells.join(incidents, ["site", "slot"]).groupBy("site", "incident")
+        .agg(F.timestamp_seconds(F.min("slot") * INCIDENT_SLOT_SECONDS).alias("started"),
+             F.timestamp_seconds((F.max("slot") + 1) * INCIDENT_SLOT_SECONDS).alias("ended"),
+             F.sum("hits").alias("hits"), F.sum("errors").alias("errors"),
+             F.count_distinct(F.when(F.col("errors") > 0, F.col("ip"))).alias("affected_ips"))
+        .where(F.col("errors") >= INCIDENT_ERRORS).drop("incident")
+    )
+
+
 def status_by_host_daily(lines: DataFrame, files: DataFrame, hosts: DataFrame) -> DataFrame:
     """Per server and day: records (de-duplicated within the server), server
     errors (5xx) and their share, to spot one failing server behind healthy
@@ -215,13 +275,40 @@ FROM hosts AS h LEFT JOIN (
 ON h.host = c.host
 """
 
-SITE_DAILY_HITS_SQL = f"""
-SELECT site, {day_key_sql(log_time_sql('datetime'))} AS "date", count(*) AS records,
-       count(DISTINCT ip) AS distinct_ips
+_SITE_RECORDS_SQL = f"""
+SELECT *, {log_time_sql('datetime')} AS ts
 FROM (SELECT DISTINCT h.site, p.ip, p.datetime, p.request, p.status, p.size, p.referrer, p.useragent
       FROM ({PARSED_LINES_SQL}) AS p JOIN log_files AS f ON p.file_id = f.file_id
       JOIN hosts AS h ON f.host = h.host) AS r
-GROUP BY ALL
+"""
+
+SITE_DAILY_HITS_SQL = f"""
+SELECT site, {day_key_sql('ts')} AS "date", count(*) AS records, count(DISTINCT ip) AS distinct_ips
+FROM ({_SITE_RECORDS_SQL}) AS r GROUP BY ALL
+"""
+
+TRAFFIC_CUBE_SQL = f"""
+SELECT CAST(4 * grouping("date") + 2 * grouping(site) + grouping(device) AS INTEGER) AS summed_over,
+       "date", site, device, count(*) AS hits, count(DISTINCT ip) AS distinct_ips
+FROM (SELECT {day_key_sql('ts')} AS "date", site, {device_case_sql('useragent')} AS device, ip
+      FROM ({_SITE_RECORDS_SQL}) AS r) AS t
+GROUP BY CUBE ("date", site, device)
+"""
+
+ERROR_INCIDENTS_SQL = f"""
+WITH records AS (
+  SELECT site, ip, status LIKE '5%' AS error, CAST(floor(epoch(ts) / {INCIDENT_SLOT_SECONDS}) AS BIGINT) AS slot
+  FROM ({_SITE_RECORDS_SQL}) AS r WHERE ts IS NOT NULL),
+failing AS (
+  SELECT site, slot FROM records GROUP BY ALL
+  HAVING 100 * count(*) FILTER (WHERE error) >= {INCIDENT_ERROR_PERCENT} * count(*)),
+incidents AS (
+  SELECT site, slot, slot - row_number() OVER (PARTITION BY site ORDER BY slot) AS incident FROM failing)
+SELECT site, to_timestamp(min(slot) * {INCIDENT_SLOT_SECONDS}) AS started,
+       to_timestamp((max(slot) + 1) * {INCIDENT_SLOT_SECONDS}) AS ended, count(*) AS hits,
+       count(*) FILTER (WHERE error) AS errors, count(DISTINCT ip) FILTER (WHERE error) AS affected_ips
+FROM records JOIN incidents USING (site, slot) GROUP BY site, incident
+HAVING count(*) FILTER (WHERE error) >= {INCIDENT_ERRORS}
 """
 
 VALIDATE_FILE_COUNTS_SQL = """

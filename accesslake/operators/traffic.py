@@ -220,6 +220,20 @@ def new_vs_returning_daily(logs: DataFrame) -> DataFrame:
     )
 
 
+def client_retention_weekly(logs: DataFrame) -> DataFrame:
+    """How many of the clients first seen in each week come back in later weeks:
+    (cohort_week, weeks_later, clients, share). The cohort's own week is 0 weeks later, with
+    a share of 1. Windows see one row per week of a client, then one per result row."""
+    weeks = logs.where(F.col("timestamp").isNotNull()).select("ip", week_start(F.col("timestamp")).alias("week")).distinct()
+    counts = (
+        weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("ip")))
+        .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later"))
+        .agg(F.count(F.lit(1)).alias("clients"))
+    )
+    # No later week has more clients of a cohort than its first.
+    return counts.withColumn("share", F.col("clients") / F.max("clients").over(Window.partitionBy("cohort_week")))
+
+
 def week_over_week_ip_change(logs: DataFrame) -> DataFrame:
     """Each address's hits per week against its hits in the week before."""
     weekly = (
@@ -410,3 +424,14 @@ SELECT "date", ip, count(*) AS requests,
        count(*) FILTER (WHERE NOT regexp_full_match(size, '[0-9]+')) AS unknown_size
 FROM logs GROUP BY ALL
 """
+
+CLIENT_RETENTION_WEEKLY_SQL = f"""
+WITH weeks AS (
+  SELECT DISTINCT ip, {week_start_sql('"timestamp"')} AS week
+  FROM ({TRANSFORM_LOGS_SQL}) AS logs WHERE "timestamp" IS NOT NULL),
+cohorts AS (SELECT ip, min(week) AS cohort_week FROM weeks GROUP BY ip),
+sizes AS (SELECT cohort_week, count(*) AS size FROM cohorts GROUP BY ALL)
+SELECT cohort_week, CAST(date_diff('day', cohort_week, week) / 7 AS INTEGER) AS weeks_later,
+       count(*) AS clients, count(*) / any_value(size) AS share
+FROM weeks JOIN cohorts USING (ip) JOIN sizes USING (cohort_week) GROUP BY ALL
+"""

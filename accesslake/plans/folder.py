@@ -390,6 +390,18 @@ def retired_host_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivery.retired_host_traffic(t.log_lines(), t.log_files(), t.host_retirements())
 
 
+def traffic_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hits and clients by day, site and device, with all subtotals."""
+    t = _tables(spark, tables_dir)
+    return delivery.traffic_cube(t.log_lines(), t.log_files(), t.hosts())
+
+
+def error_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each site's periods of raised server errors."""
+    t = _tables(spark, tables_dir)
+    return delivery.error_incidents(t.log_lines(), t.log_files(), t.hosts())
+
+
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line ids delivered more than once, with arrival times."""
     return delivery.duplicate_deliveries(_tables(spark, tables_dir).log_lines())
@@ -439,6 +451,21 @@ def latest_ip_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clients.latest_ip_verdict(_tables(spark, tables_dir).ip_reviews())
 
 
+def hits_by_verdict_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hits per day by the analyst verdict in force when they were made."""
+    return clients.hits_by_verdict_daily(_records(spark, tables_dir), _tables(spark, tables_dir).ip_reviews())
+
+
+def heavy_networks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The smallest networks that send at least one percent of all hits."""
+    return clients.heavy_networks(_records(spark, tables_dir))
+
+
+def client_retention_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many clients first seen in a week come back in later ones."""
+    return traffic.client_retention_weekly(_records(spark, tables_dir))
+
+
 def sessionize_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visitor sessions split by more than 30 idle minutes."""
     return sessions.sessionize_visits(_records(spark, tables_dir))

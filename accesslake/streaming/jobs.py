@@ -13,6 +13,8 @@ progress in a checkpoint folder, and can be stopped and restarted at any point:
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -235,13 +237,31 @@ def start_device_counts_hourly(lines: DataFrame, output_path: str, checkpoint: s
 _SESSION_STATE = "starts array<long>, ends array<long>, hits array<long>"
 _SESSION_CHANGES = ("ip string, useragent string, start long, end long, hits long, "
                     "replaced array<long>")
+_SESSION_PIECES = "ip string, useragent string, start long, end long, hits long"
 _GAP_MICROS = 30 * 60 * 1_000_000
 
 
-def _merge_sessions(sessions: list, times: list, gap: int) -> list:
-    """Sweep sessions (start, end, hits) and new request times, sorted by start,
-    joining neighbours no more than `gap` apart."""
-    items = sorted(list(sessions) + [(t, t, 1) for t in times])
+def _session_pieces(gap: int):
+    """Reduce the request times of each Arrow batch to stretches without a longer gap, so
+    that a busy visitor's requests collapse in every task before they are shuffled."""
+    import pandas as pd
+
+    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            times = batch.sort_values(["ip", "useragent", "t"], ignore_index=True)
+            before = times.shift()
+            same = (times["ip"] == before["ip"]) & (times["useragent"] == before["useragent"])
+            piece = (~same | (times["t"] - before["t"] > gap)).cumsum()
+            yield times.groupby(piece).agg(
+                ip=("ip", "first"), useragent=("useragent", "first"), start=("t", "min"), end=("t", "max"), hits=("t", "size"))
+
+    return pieces
+
+
+def _merge_sessions(sessions: list, pieces: Iterable, gap: int) -> list:
+    """Sessions and new pieces, both (start, end, hits), with neighbours no more than
+    `gap` apart joined."""
+    items = sorted([*sessions, *pieces])
     merged = [list(items[0])]
     for start, end, hits in items[1:]:
         current = merged[-1]
@@ -257,9 +277,10 @@ def _session_updates(gap: int):
     import pandas as pd
 
     def update(key, batches, state):
-        times = [int(t) for batch in batches for t in batch["t"]]
         old = list(zip(*state.get)) if state.exists else []
-        new = _merge_sessions(old, times, gap)
+        new = old
+        for batch in batches:
+            new = _merge_sessions(new, zip(*(batch[c].tolist() for c in ("start", "end", "hits"))), gap)
         state.update(([s for s, _, _ in new], [e for _, e, _ in new], [h for _, _, h in new]))
         unchanged = set(old) & set(new)
         rows = []
@@ -313,8 +334,9 @@ def start_sessions(spark: SparkSession, lines: DataFrame, output_path: str, chec
     """Visitor sessions (ip, useragent; split after more than 30 idle minutes)
     over distinct records, merged as out-of-order lines arrive.
 
-    The state per visitor is its sessions (start, end, hits), never its records,
-    so a busy visitor costs a handful of intervals. Each batch emits only the
+    Request times are reduced to stretches (start, end, hits) before they are shuffled,
+    and the state per visitor is its sessions, so a busy visitor costs a handful of
+    intervals, never a list of its requests. Each batch emits only the
     sessions it changed, with the starts they replace; the sink rewrites just
     the start-day partitions of `output_path` those touch, and a replayed batch
     replaces the same rows again.
@@ -323,7 +345,8 @@ def start_sessions(spark: SparkSession, lines: DataFrame, output_path: str, chec
     records = enrich(distinct_records(lines).drop("_digest"))
     times = (records.where(F.col("timestamp").isNotNull())
              .select("ip", "useragent", F.unix_micros("timestamp").alias("t")))
-    changes = times.groupBy("ip", "useragent").applyInPandasWithState(
+    pieces = times.mapInPandas(_session_pieces(_GAP_MICROS), _SESSION_PIECES)
+    changes = pieces.groupBy("ip", "useragent").applyInPandasWithState(
         _session_updates(_GAP_MICROS), _SESSION_CHANGES, _SESSION_STATE, "update",
         GroupStateTimeout.NoTimeout)
     writer = (changes.writeStream.outputMode("update")

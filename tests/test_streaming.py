@@ -4,6 +4,7 @@ import datetime as dt
 import tempfile
 import uuid
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,7 +120,14 @@ def test_ingest_from_text_files(spark):
 def test_session_merge_sweep():
     gap = 1800
     old = [(0, 100, 3), (5000, 5000, 1)]
-    # A time bridging both sessions joins them; exactly `gap` apart still joins.
-    assert jobs._merge_sessions(old, [1900, 3500], gap) == [(0, 5000, 6)]
-    assert jobs._merge_sessions(old, [7000], gap) == [(0, 100, 3), (5000, 5000, 1), (7000, 7000, 1)]
-    assert jobs._merge_sessions([], [10, 10, 1811], gap) == [(10, 10, 2), (1811, 1811, 1)]
+    # A piece bridging both sessions joins them; exactly `gap` apart still joins.
+    assert jobs._merge_sessions(old, [(1900, 3500, 2)], gap) == [(0, 5000, 6)]
+    assert jobs._merge_sessions(old, [(7000, 7000, 1)], gap) == [(0, 100, 3), (5000, 5000, 1), (7000, 7000, 1)]
+    assert jobs._merge_sessions([], [(10, 10, 2), (1811, 1811, 1)], gap) == [(10, 10, 2), (1811, 1811, 1)]
+
+
+def test_session_pieces_collapse_requests_before_the_shuffle():
+    times = pd.DataFrame({"ip": ["b", "a", "a", "a", "b"], "useragent": ["x", "x", "x", "y", "x"], "t": [5, 1800, 0, 900, 1806]})
+    pieces = pd.concat(jobs._session_pieces(1800)(iter([times, times[:0], times[:1]])))
+    assert [tuple(p) for p in pieces.itertuples(index=False)] == [
+        ("a", "x", 0, 1800, 2), ("a", "y", 900, 900, 1), ("b", "x", 5, 5, 1), ("b", "x", 1806, 1806, 1), ("b", "x", 5, 5, 1)]
