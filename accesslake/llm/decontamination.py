@@ -25,6 +25,9 @@ Q = 8
 MAX_EDITS = 0.1
 # Shorter items (after folding) are phrases that clean texts contain by chance.
 MIN_ITEM_CHARACTERS = 40
+# Items of twice this length or more are also searched for in parts of this length, each
+# half over the next, so a quote of one and a half parts is found wherever it starts.
+PART_CHARACTERS = 100
 # Benchmark text searched for in one pass; a larger benchmark takes more passes.
 BLOCK_CHARACTERS = 5_000_000
 
@@ -65,9 +68,16 @@ class BenchmarkIndex:
     places: np.ndarray
 
 
+def _with_parts(folded: bytes) -> list[bytes]:
+    """A folded item, then its parts if it is long."""
+    last = len(folded) - PART_CHARACTERS
+    starts = [*range(0, last, PART_CHARACTERS // 2), last] if last >= PART_CHARACTERS else []
+    return [folded, *(folded[a : a + PART_CHARACTERS] for a in starts)]
+
+
 def build_index(items: list[tuple[int, str]], max_edits: float = MAX_EDITS) -> BenchmarkIndex | None:
     """Index (item_id, text) pairs; None when no item is long enough to search for."""
-    folded = [(i, f) for i, text in items if len(f := fold(text or "")) >= MIN_ITEM_CHARACTERS]
+    folded = [(i, part) for i, text in items if len(f := fold(text or "")) >= MIN_ITEM_CHARACTERS for part in _with_parts(f)]
     if not folded:
         return None
     lengths = np.array([len(f) for _, f in folded])
@@ -106,8 +116,9 @@ def banded_edits(item: bytes, text: bytes, diagonal: int, width: int) -> tuple[i
     return int(cost[best]), diagonal + best + len(item)
 
 
-def find_passages(text: str, index: BenchmarkIndex) -> list[tuple[int, int, int]]:
-    """(item, edits, end in the folded text) of each item found in a text."""
+def find_passages(text: str, index: BenchmarkIndex) -> list[tuple[int, int, int, int, int]]:
+    """(item, edits, first word, last word, characters) of each item found in a text, whole
+    or else by the part that took the fewest edits."""
     folded = fold(text)
     grams = q_grams(folded)
     at = np.flatnonzero(index.sketch[_sketch(grams)])
@@ -128,14 +139,18 @@ def find_passages(text: str, index: BenchmarkIndex) -> list[tuple[int, int, int]
     key = (item * span + band + longest) * longest + index.places[posting]
     keys, counts = np.unique(np.unique(np.concatenate([key, key - longest])) // longest, return_counts=True)
     item, band = np.divmod(keys, span)
-    best: dict[int, tuple[int, int]] = {}
-    for i, j in zip(item[counts >= index.bounds[item]], band[counts >= index.bounds[item]] - longest):
+    best: dict[int, tuple[int, int, int]] = {}
+    reached = counts >= index.bounds[item]
+    for i, j in zip(item[reached], band[reached] - longest):  # a whole item comes before its parts
+        missing, known = -len(index.texts[i]), best.get(index.ids[i])
+        if known and known[0] < missing:
+            continue
         step = index.budgets[i] + 1
-        found = banded_edits(index.texts[i], folded, int(j * step), int(2 * step))
-        if found[0] <= index.budgets[i]:
-            best[i] = min(found, best.get(i, found))
-    return [(index.ids[i], edits, folded.count(b" ", 0, max(end - len(index.texts[i]), 0)), folded.count(b" ", 0, end))
-            for i, (edits, end) in best.items()]
+        edits, end = banded_edits(index.texts[i], folded, int(j * step), int(2 * step))
+        if edits <= index.budgets[i]:
+            best[index.ids[i]] = min((missing, edits, end), known or (0,))
+    return [(i, edits, folded.count(b" ", 0, max(end + missing, 0)), folded.count(b" ", 0, end), -missing)
+            for i, (missing, edits, end) in best.items()]
 
 
 def _indexes(benchmark: DataFrame, max_edits: float, block_characters: int) -> Iterator[BenchmarkIndex]:
@@ -151,11 +166,11 @@ def _indexes(benchmark: DataFrame, max_edits: float, block_characters: int) -> I
 
 def _passages_udf(docs: DataFrame, index: BenchmarkIndex):
     shared = docs.sparkSession.sparkContext.broadcast(index)
-    kind = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32()), ("first_word", pa.int64()), ("last_word", pa.int64())]))
+    kind = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32()), ("first_word", pa.int64()), ("last_word", pa.int64()), ("characters", pa.int64())]))
 
-    @F.arrow_udf("array<struct<item_id:long,edits:int,first_word:long,last_word:long>>")
+    @F.arrow_udf("array<struct<item_id:long,edits:int,first_word:long,last_word:long,characters:long>>")
     def passages(texts: pa.Array) -> pa.Array:
-        names = ("item_id", "edits", "first_word", "last_word")
+        names = ("item_id", "edits", "first_word", "last_word", "characters")
         return pa.array([[dict(zip(names, p)) for p in find_passages(t or "", shared.value)] for t in texts.to_pylist()], kind)
 
     return passages
@@ -163,15 +178,17 @@ def _passages_udf(docs: DataFrame, index: BenchmarkIndex):
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, max_edits: float = MAX_EDITS,
                        block_characters: int = BLOCK_CHARACTERS) -> DataFrame:
-    """(doc_id, item_id, edits, first_word, last_word): each benchmark item found in
-    a document, with at most `max_edits` edits per character of the item.
+    """(doc_id, item_id, edits, first_word, last_word, characters): each benchmark item
+    found in a document, whole or in part, with at most `max_edits` edits per character.
+    `characters` is the length of what was found.
 
     Words count from 0 in the folded text, and the first is exact to the edits made.
-    An item found several times gives its best match. NULL and empty texts have no
+    An item found several times gives its best match. Items under MIN_ITEM_CHARACTERS are
+    not searched for. NULL and empty texts have no
     matches; repeated rows each have theirs. Other columns are ignored.
     """
     found = docs.sparkSession.createDataFrame([], docs.select("doc_id").schema).selectExpr(
-        "doc_id", "0L item_id", "0 edits", "0L first_word", "0L last_word")
+        "doc_id", "0L item_id", "0 edits", "0L first_word", "0L last_word", "0L characters")
     for index in _indexes(benchmark, max_edits, block_characters):
         passages = _passages_udf(docs, index)
         found = found.union(docs.select("doc_id", F.explode(passages("text")).alias("p")).select("doc_id", "p.*"))
@@ -180,7 +197,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, max_edits: float =
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, max_edits: float = MAX_EDITS,
                       block_characters: int = BLOCK_CHARACTERS) -> DataFrame:
-    """The rows of `docs` that hold no benchmark item, all columns unchanged.
+    """The rows of `docs` that hold no benchmark item or part of one, all columns unchanged.
 
     NULL and empty texts stay, and repeated rows stay or go together. Where the benchmark
     takes several blocks, the remaining rows are written between them, so that workers hold

@@ -145,6 +145,23 @@ def test_passages_within_the_edit_budget_are_found():
     assert 20 < found < 96
 
 
+def test_part_of_a_long_item_is_found_wherever_it_starts():
+    rng = random.Random(9)
+
+    def letters(n):
+        return "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+
+    item, quote = letters(330), 3 * decontamination.PART_CHARACTERS // 2
+    index = decontamination.build_index([(1, letters(60)), (5, item)])
+    for start in range(0, len(item) - quote + 1, 7):
+        changed = item[start : start + 20] + "-" + item[start + 20 : start + quote]
+        text = f"{letters(40)} one {letters(90)} {changed} {letters(30)}"
+        [(found, edits, first, last, characters)] = decontamination.find_passages(text, index)
+        assert (found, characters) == (5, decontamination.PART_CHARACTERS) and edits <= 1 and 2 <= first <= last <= 5
+    assert decontamination.find_passages(letters(50) + item[:70] + letters(50), index) == []
+    assert decontamination.find_passages(f"{item[:200]} {item}", index) == [(5, 0, 1, 1, 330)]
+
+
 def test_benchmark_in_blocks_and_odd_rows(spark, odd_docs, no_docs):
     items = [(1, "The first line here.\nThe SECOND line here!"), (2, "completely different words that nobody wrote anywhere"), (3, None), (4, "short")]
     benchmark = spark.createDataFrame(items * 2, "item_id long, text string")
