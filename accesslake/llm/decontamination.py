@@ -131,13 +131,19 @@ def find_passages(text: str, index: BenchmarkIndex) -> list[tuple[int, int, int,
     nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
     posting = np.repeat(index.first[slot], times) + nth
     item = index.items[posting]
-    band = (np.repeat(at, times) - index.places[posting]) // (index.budgets[item] + 1)
+    # An item that shares too few q-grams with the whole text has no band with enough.
+    likely = (np.bincount(item, minlength=len(index.bounds)) >= index.bounds)[item]
+    if not likely.any():
+        return []
+    posting, item, at = posting[likely], item[likely], np.repeat(at, times)[likely]
+    band = (at - index.places[posting]) // (index.budgets[item] + 1)
     # Each band spans two steps, so diagonals one step apart always share a band. A place
     # of an item counts once in a band, however often its q-gram comes up there.
     longest = max(map(len, index.texts)) + 1
     span = len(folded) + 2 * longest
     key = (item * span + band + longest) * longest + index.places[posting]
-    keys, counts = np.unique(np.unique(np.concatenate([key, key - longest])) // longest, return_counts=True)
+    keys = np.sort(np.concatenate([key, key - longest]))
+    keys, counts = np.unique(keys[np.diff(keys, prepend=keys[0] - 1) > 0] // longest, return_counts=True)
     item, band = np.divmod(keys, span)
     best: dict[int, tuple[int, int, int]] = {}
     reached = counts >= index.bounds[item]
