@@ -177,7 +177,7 @@ def _passages_udf(docs: DataFrame, index: BenchmarkIndex):
     @F.arrow_udf("array<struct<item_id:long,edits:int,first_word:long,last_word:long,characters:long>>")
     def passages(texts: pa.Array) -> pa.Array:
         names = ("item_id", "edits", "first_word", "last_word", "characters")
-        return pa.array([[dict(zip(names, p)) for p in find_passages(t or "", shared.value)] for t in texts.to_pylist()], kind)
+        return pa.array([[dict(zip(names, p)) for p in find_passages(t.as_py() or "", shared.value)] for t in texts], kind)
 
     return passages
 

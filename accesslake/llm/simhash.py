@@ -53,7 +53,7 @@ def fingerprint_of(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 
     @F.arrow_udf("long")
     def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array([fingerprint(t or b"", shingle_words) for t in texts.to_pylist()], pa.int64())
+        return pa.array([fingerprint(t.as_py() or b"", shingle_words) for t in texts], pa.int64())
 
     return fingerprints(text.cast("binary"))
 

@@ -16,7 +16,7 @@ from accesslake.llm.batches import text_parts
 
 TOKENIZER = "word_bpe_49k.json"
 # Words remembered by a worker; it starts anew beyond them.
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 
 _PUNCTUATION = string.punctuation.replace("'", "")
 _PROBE = "The cat's  Mat,\n(a) b-c d.. Été! x1y\t'Tis"
