@@ -131,3 +131,19 @@ def test_session_pieces_collapse_requests_before_the_shuffle():
     pieces = pd.concat(jobs._session_pieces(1800)(iter([times, times[:0], times[:1]])))
     assert [tuple(p) for p in pieces.itertuples(index=False)] == [
         ("a", "x", 0, 1800, 2), ("a", "y", 900, 900, 1), ("b", "x", 5, 5, 1), ("b", "x", 1806, 1806, 1), ("b", "x", 5, 5, 1)]
+
+
+def test_replayed_batch_changes_no_session(spark):
+    folder = tempfile.mkdtemp(prefix="sessions-", dir="/tmp")
+    update = jobs._update_sessions(spark, f"{folder}/sessions", f"{folder}/changes")
+    minute = 60_000_000
+
+    def pieces(*rows):
+        return spark.createDataFrame([("10.0.0.1", "x", a * minute, b * minute, n) for a, b, n in rows], jobs._SESSION_PIECES)
+
+    update(pieces((0, 10, 3), (100, 110, 2)), 0)
+    for _ in range(2):
+        # Joins both sessions of the first batch.
+        update(pieces((40, 70, 4)), 1)
+        assert [(r.session_end - r.session_start, r.hits) for r in jobs.read_sessions(spark, f"{folder}/sessions").collect()] == [
+            (dt.timedelta(minutes=110), 9)]
