@@ -67,9 +67,11 @@ def path_rank(
     solution of x = (1-d)/N + d * A x (A: link weights, no dangling term), so
     the loop iterates that system, which needs no global sum per step, and
     normalizes once at the end. Steps are chained lazily in blocks of
-    CHECKPOINT_EVERY, each block one job ending in a reliable checkpoint; their
-    number follows from the number of nodes. Only that and the final sum reach the
-    driver.
+    CHECKPOINT_EVERY, each block one job ending in a reliable checkpoint. They end
+    after the number that is enough for any links between so many nodes, or once no
+    rank changes by more than a small part of (1-d)/N in a block: if none changes by
+    more than c * (1-d)/N, each is within c times itself of its fixed point. Only
+    numbers reach the driver.
     """
     ensure_checkpoint_dir(spark)
     out_hits = links.groupBy("from_path").agg(F.sum("hits").alias("_out"))
@@ -99,12 +101,19 @@ def path_rank(
         return nodes.join(inflow, nodes["path"] == inflow["dst"], "left").select(
             "path", (teleport + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank"))
 
-    ranks = nodes.select("path", F.lit(1.0 / n).alias("rank"))
+    settled = 0.1 * relative_error * (1.0 - damping) / n
+    ranks = before = nodes.select("path", F.lit(1.0 / n).alias("rank"))
     for done in range(1, steps_needed(n, damping, relative_error) + 1):
         ranks = step(ranks)
         if done % CHECKPOINT_EVERY == 0:
             ranks = ranks.checkpoint(eager=True)
-    ranks = ranks.checkpoint(eager=True)
+            change = ranks.join(before.select("path", F.col("rank").alias("_before")), "path").agg(
+                F.max(F.abs(F.col("rank") - F.col("_before")))).first()[0]
+            if change <= settled:
+                break
+            before = ranks
+    else:
+        ranks = ranks.checkpoint(eager=True)
     total = ranks.agg(F.sum("rank")).first()[0]
     return ranks.select("path", (F.col("rank") / F.lit(total)).alias("rank"))
 
