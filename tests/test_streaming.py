@@ -83,6 +83,17 @@ def test_daily_counts_and_top5(spark, run):
     assert rows_of(jobs.read_day_counts(spark, f"{out}/top5")) == rows_of(top5_ips_daily(records))
 
 
+def test_ingest_reads_each_delivered_line_once(spark, run):
+    table, queries = f"logs_{uuid.uuid4().hex[:8]}", []
+
+    def start(stream, checkpoint):
+        queries.append(jobs.start_log_ingest(spark, stream, table, f"{checkpoint}-table", f"{checkpoint}-rejects", checkpoint))
+        return queries[-1]
+
+    _, everything = run(start)
+    assert sum(p["numInputRows"] for q in queries for p in q.recentProgress) == everything.count()
+
+
 def test_late_lines(spark, run):
     out = tempfile.mkdtemp(dir="/tmp") + "/late"
     _, everything = run(lambda stream, ck: jobs.start_late_lines(stream, out, ck))
