@@ -94,6 +94,20 @@ def test_ingest_reads_each_delivered_line_once(spark, run):
     assert sum(p["numInputRows"] for q in queries for p in q.recentProgress) == everything.count()
 
 
+def test_record_digests_are_kept_on_disk(spark, run):
+    name, queries = "spark.sql.streaming.stateStore.providerClass", []
+    before = spark.conf.get(name)
+
+    def start(stream, checkpoint):
+        queries.append(jobs.start_daily_ip_counts(spark, stream, f"{checkpoint}-counts", checkpoint))
+        return queries[-1]
+
+    run(start)
+    for state in queries[-1].lastProgress["stateOperators"]:
+        assert "rocksdbPutCount" in state["customMetrics"]
+    assert spark.conf.get(name) == before
+
+
 def test_late_lines(spark, run):
     out = tempfile.mkdtemp(dir="/tmp") + "/late"
     _, everything = run(lambda stream, ck: jobs.start_late_lines(stream, out, ck))
