@@ -113,6 +113,11 @@ def test_line_dedup_keeps_odd_rows(odd_docs, no_docs):
     assert "Python" not in got._jdf.queryExecution().toString()
 
 
+def test_texts_are_split_once_to_find_windows(odd_docs):
+    plan = linededup._windows(odd_docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
+
+
 def edits(item, text):
     """Fewest edits between the item and any stretch of the text."""
     row = [0] * (len(text) + 1)
